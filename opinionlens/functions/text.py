@@ -84,7 +84,7 @@ def sentence_break_pattern(abbreviations: tuple[str, ...] = ABBREVIATIONS) -> st
 def split_sentences(line: Column, abbreviations: tuple[str, ...] = ABBREVIATIONS) -> Column:
     """Sentences of one line, trimmed of spaces and tabs, empty pieces dropped."""
     marked = F.regexp_replace(line, sentence_break_pattern(abbreviations), "$1" + _BOUNDARY)
-    pieces = F.transform(F.split(marked, _BOUNDARY), lambda p: F.trim(p, " \t"))
+    pieces = F.transform(F.split(marked, _BOUNDARY), lambda p: F.trim(p, F.lit(" \t")))
     return F.filter(pieces, lambda p: p != F.lit(""))
 
 
