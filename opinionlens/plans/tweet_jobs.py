@@ -39,9 +39,20 @@ REPORT_COLUMNS = ("tweet_id", "full_text", "user", "retweet_count", "favorite_co
                   "compound_score")
 
 
+_WORDS: dict[tuple[str, str], Words] = {}
+
+
 def words(spark: SparkSession, data_dir: str) -> Words:
-    """The word table from the folder's lexicon and modifiers."""
-    return Words.from_tables(tables.lexicon(spark, data_dir), tables.modifiers(spark, data_dir))
+    """The word table from the folder's lexicon and modifiers.
+
+    The table is small and fixed for a folder, so it is validated, built and
+    cached once per application and folder, not once per job."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _WORDS:
+        _WORDS[key] = Words.from_tables(
+            tables.lexicon(spark, data_dir), tables.modifiers(spark, data_dir)
+        )
+    return _WORDS[key]
 
 
 def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:

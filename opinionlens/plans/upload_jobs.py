@@ -3,6 +3,7 @@ the text column, keyword filtering, scoring and the dataset score store."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,14 +223,21 @@ def upload_keyword_report(spark: SparkSession, data_dir: str, store_dir: str | N
     """For every upload: route it, append its raw rows and its text items, keep
     the items containing its keyword, score them, and store each keyword's latest
     upload in the dataset score store (apart from tweet scores)."""
-    routed = _routed(spark, data_dir)
+    # The routed uploads and their parsed text feed eight writes; persisting them
+    # (memory, spilling to disk) parses each file once.
+    routed = _routed(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     root = store_dir or new_store_dir(spark, "upload_report")
     routed.where(F.col("reject_reason").isNotNull()).select(
         "upload_id", "file_name", "reject_reason"
     ).write.mode("append").parquet(root + "/rejected/uploads")
     append_raw(routed, root)
-    stores.append(text_items(routed), root + "/text", ["format", "dataset"])
-    scored = scored_upload_items(routed, words(spark, data_dir)).cache()
+    items = text_items(routed).persist(StorageLevel.MEMORY_AND_DISK)
+    stores.append(items, root + "/text", ["format", "dataset"])
+    kw = routed.select("upload_id", "keyword", "uploaded_at")
+    kept = items.drop("format").join(kw, "upload_id").where(
+        (F.col("keyword") != "") & F.col("text").contains(F.col("keyword"))
+    )
+    scored = attach_scores(kept, words(spark, data_dir), "text").persist(StorageLevel.MEMORY_AND_DISK)
     # The dataset store keeps, per keyword, the rows of the latest upload that
     # found it; other keywords' partitions are left alone.
     latest = scored.groupBy("keyword").agg(
