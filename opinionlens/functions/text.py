@@ -20,6 +20,7 @@ WHITESPACE_CLASS = (
 )
 
 # ASCII punctuation: !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~ (Java's POSIX class).
+ASCII_PUNCTUATION = tuple("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 _EDGE_PUNCTUATION = "^\\p{Punct}+|\\p{Punct}+$"
 
 
@@ -38,11 +39,16 @@ def strip_token(raw: Column) -> Column:
 def tokens(text: Column) -> Column:
     """The scoring tokens of ``text``: an array of strings, empty for blank text."""
     # The stripped form is computed once per piece and then chosen from, since
-    # expressions inside a lambda are not shared.
-    pairs = F.transform(
-        split_whitespace(text),
-        lambda x: F.struct(x.alias("raw"), F.regexp_replace(x, _EDGE_PUNCTUATION, "").alias("cut")),
-    )
+    # expressions inside a lambda are not shared; the regular expression runs only
+    # for pieces that start or end with punctuation.
+    def strip(x: Column) -> Column:
+        edge = F.substring(x, 1, 1).isin(*ASCII_PUNCTUATION) | F.substring(x, -1, 1).isin(
+            *ASCII_PUNCTUATION
+        )
+        cut = F.when(edge, F.regexp_replace(x, _EDGE_PUNCTUATION, "")).otherwise(x)
+        return F.struct(x.alias("raw"), cut.alias("cut"))
+
+    pairs = F.transform(split_whitespace(text), strip)
     return F.transform(
         pairs, lambda p: F.when(F.char_length(p["cut"]) <= 2, p["raw"]).otherwise(p["cut"])
     )

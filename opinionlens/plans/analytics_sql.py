@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from opinionlens.plans.tweet_sql import _CANDIDATES, _WS, _with, scoring_ctes
+from opinionlens.plans.tweet_sql import _CANDIDATES, _TIE_BREAK, _WS, _with, scoring_ctes
 
 _SCORED_CREATED = _with(_CANDIDATES, scoring_ctes("candidates", "full_text")) + """,
 scored AS (
@@ -100,3 +100,75 @@ SELECT keyword,
        count(t) FILTER (WHERE contains(t, keyword)) AS exact_texts,
        count(t) FILTER (WHERE contains(lower(t), lower(keyword))) AS caseless_texts
 FROM kw, texts GROUP BY keyword"""
+
+_SCORED_TWEETS = _with(_CANDIDATES, scoring_ctes("candidates", "full_text")) + """,
+scored AS (
+  SELECT c.keyword, c.id, c.full_text, s.compound_score
+  FROM candidates c LEFT JOIN text_scores s ON s.text = c.full_text)"""
+
+USER_SENTIMENT_PROFILE = _with(
+    """latest AS (SELECT * FROM tweet_archive WHERE lang = 'en'
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST,
+              retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST,
+              full_text DESC NULLS LAST, keyword DESC NULLS LAST, """ + _TIE_BREAK + """) = 1)""",
+    scoring_ctes("latest", "full_text"),
+) + """
+SELECT l."user".screen_name AS screen_name, count(DISTINCT l.id) AS tweets,
+       count(s.compound_score) AS scored,
+       count(*) FILTER (WHERE s.compound_score > 0) AS positive,
+       count(*) FILTER (WHERE s.compound_score < 0) AS negative,
+       count(*) FILTER (WHERE s.compound_score = 0) AS neutral,
+       avg(s.compound_score) AS mean_compound
+FROM latest l LEFT JOIN text_scores s ON s.text = l.full_text
+WHERE l."user" IS NOT NULL
+GROUP BY 1"""
+
+LEXICON_COVERAGE = _SCORED_TWEETS + """,
+per_text AS (
+  SELECT t.text, count(tv.position) AS n_tokens, count(l.term) AS n_hits
+  FROM texts t LEFT JOIN token_valences tv ON tv.text = t.text
+  LEFT JOIN lex l ON l.term = lower(tv.token)
+  GROUP BY t.text)
+SELECT s.keyword, sum(p.n_tokens)::BIGINT AS tokens, sum(p.n_hits)::BIGINT AS hits,
+       sum(p.n_hits) / nullif(sum(p.n_tokens), 0) AS coverage,
+       count(*) FILTER (WHERE p.n_hits = 0) AS texts_without_hit
+FROM scored s JOIN per_text p ON p.text = s.full_text
+GROUP BY s.keyword"""
+
+EMOTICON_USAGE = _SCORED_TWEETS + f""",
+emoticons AS (SELECT term AS emoticon, lower(term) AS low FROM lexicon
+              WHERE NOT regexp_matches(term, '{_WS}') AND regexp_matches(term, '[[:punct:]]')),
+used AS (SELECT DISTINCT tv.text, e.emoticon FROM token_valences tv
+         JOIN emoticons e ON e.low = lower(tv.token))
+SELECT s.keyword, u.emoticon, count(*) AS tweets
+FROM scored s JOIN used u ON u.text = s.full_text
+GROUP BY ALL"""
+
+FREQUENT_TERMS_BY_POLARITY = _SCORED_TWEETS + """,
+terms AS (SELECT DISTINCT text, lower(token) AS term FROM token_valences
+          WHERE lower(token) NOT IN (SELECT term FROM mods)),
+counts AS (
+  SELECT CASE WHEN s.compound_score > 0 THEN 'positive' WHEN s.compound_score < 0 THEN 'negative'
+              ELSE 'neutral' END AS polarity, t.term, count(*) AS tweets
+  FROM scored s JOIN terms t ON t.text = s.full_text
+  WHERE s.compound_score IS NOT NULL GROUP BY ALL)
+SELECT polarity, rank::INTEGER AS rank, term, tweets FROM (
+  SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY tweets DESC, term) AS rank FROM counts)
+WHERE rank <= 20"""
+
+SCORER_LABEL_AGREEMENT = _with(
+    _VOTES,
+    """latest AS (SELECT * FROM tweet_archive
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST,
+              retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST,
+              full_text DESC NULLS LAST, keyword DESC NULLS LAST, """ + _TIE_BREAK + """) = 1)""",
+    scoring_ctes("latest", "full_text"),
+) + """
+SELECT c.label,
+       CASE WHEN s.compound_score > 0 THEN 'positive' WHEN s.compound_score < 0 THEN 'negative'
+            WHEN s.compound_score = 0 THEN 'neutral' ELSE 'unscored' END AS predicted,
+       count(*) AS tweets
+FROM consensus c JOIN latest l ON l.id = c.tweet_id
+LEFT JOIN text_scores s ON s.text = l.full_text
+WHERE c.label IS NOT NULL
+GROUP BY ALL"""
