@@ -35,7 +35,9 @@ def store_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, as the cluster names it."""
+    """Shared folder for checkpoints, as the cluster names it in
+    ``spark.checkpoint.dir``; when that is unset, a folder under the store root,
+    which lives in the session's warehouse (shared table storage)."""
     root = _conf(spark, "spark.checkpoint.dir")
     if not root:
         try:
@@ -43,10 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
-            "(for example an HDFS or object-store path) before running this job."
-        )
+        root = store_root(spark) + "/checkpoints"
     return root.rstrip("/")
 
 
