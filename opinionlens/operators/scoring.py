@@ -319,3 +319,29 @@ def polarity(score: Column) -> Column:
         .when(score < 0, F.lit("negative"))
         .when(score == 0, F.lit("neutral"))
     )
+
+
+_SCORES_DDL = "text string, compound_score double, positive_score double, negative_score double"
+
+
+def attach_custom_scores(df: DataFrame, text_col: str, scorer, prefix: str = "") -> DataFrame:
+    """Add scores from a caller's own scorer, keeping all rows and columns.
+
+    ``scorer`` maps a pandas Series of texts to a pandas DataFrame with the
+    columns ``compound_score``, ``positive_score`` and ``negative_score`` (one
+    row per text, same order). It runs inside tasks on Arrow batches of the
+    distinct non-NULL texts, so each text is scored once; NULL text gets NULL.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            out = scorer(pdf["text"]).reset_index(drop=True)
+            out = out[list(SCORE_COLUMNS)].astype("float64")
+            out.insert(0, "text", pdf["text"].reset_index(drop=True))
+            yield out
+
+    scored = distinct_texts(df, text_col).mapInPandas(run, _SCORES_DDL).select(
+        F.col("text").alias("__scored_text"),
+        *[F.col(c).alias(prefix + c) for c in SCORE_COLUMNS],
+    )
+    return df.join(scored, df[text_col] == scored["__scored_text"], "left").drop("__scored_text")

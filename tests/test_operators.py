@@ -154,3 +154,18 @@ def test_keyword_partition_read_is_pruned(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(keyword" in plan
     assert [tuple(r) for r in df.collect()] == [("007", 1)]
+
+
+def test_custom_scorer_runs_once_per_text_and_keeps_rows(spark):
+    import pandas as pd
+
+    from opinionlens.operators.scoring import attach_custom_scores
+
+    def by_length(texts: pd.Series) -> pd.DataFrame:
+        n = texts.str.len().astype("float64")
+        return pd.DataFrame({"compound_score": n / 10, "positive_score": n, "negative_score": -n})
+
+    df = spark.createDataFrame([(1, "ab"), (2, "ab"), (3, None), (4, "abcd")], "id int, text string")
+    got = {r.id: (r.compound_score, r.positive_score) for r in
+           attach_custom_scores(df, "text", by_length).collect()}
+    assert got == {1: (0.2, 2.0), 2: (0.2, 2.0), 3: (None, None), 4: (0.4, 4.0)}
