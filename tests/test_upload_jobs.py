@@ -190,3 +190,29 @@ def test_sentence_abbreviations(spark):
     from opinionlens.functions.text import split_sentences
     got = [r.s for r in df.select(split_sentences(F.col("value")).alias("s")).collect()]
     assert got == [["Mr. Lee left.", "Great day!", ":)"], []]
+
+
+def test_upload_files_read_from_a_folder(spark, scratch):
+    import os
+
+    from opinionlens.plans.upload_jobs import text_items
+    from opinionlens.sources.files import read_upload_files
+
+    # Made-up uploaded files for the test.
+    folder = os.path.join(scratch, "uploaded-files")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "posts.TXT"), "w", newline="") as f:
+        f.write("Mr. Lee said apple pie is good. Great!\r\nsecond line\n")
+    with open(os.path.join(folder, "rows.csv"), "w", newline="") as f:
+        f.write('id,body\n1,"apple, ""fresh"""\n2,pear\n')
+    with open(os.path.join(folder, "notes.md"), "w") as f:
+        f.write("ignored")
+    routed = up.route(read_upload_files(spark, folder, "apple"))
+    assert sorted((r.file_name, r.format) for r in routed.collect()) == [
+        ("notes.md", "unsupported"), ("posts.TXT", "txt"), ("rows.csv", "csv"),
+    ]
+    items = sorted((r.dataset, r.item_no, r.text) for r in text_items(routed).collect())
+    assert items == [
+        ("posts.TXT", 1, "Mr. Lee said apple pie is good."), ("posts.TXT", 2, "Great!"),
+        ("posts.TXT", 3, "second line"), ("rows.csv", 1, 'apple, "fresh"'), ("rows.csv", 2, "pear"),
+    ]
