@@ -2,9 +2,9 @@
 analysis: append, upsert on a key, and overwrite of one keyword's partition.
 
 Partition values are always read back with an explicit schema, so a keyword such
-as ``007`` stays the string ``'007'``. Writes never repartition by keyword: rows
-keep the hash partitioning of the step before, so a keyword holding a third of
-all rows is written by many tasks, not one.
+as ``007`` stays the string ``'007'``. Partitioned writes use the REBALANCE hint
+rather than a repartition by keyword: each task writes few files, and adaptive
+execution splits a keyword holding a third of all rows across many tasks.
 
 Upserts are copy-on-write per keyword partition: the partitions touched by a
 batch are read (pruned to those keywords), merged with the batch by the
@@ -44,9 +44,17 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the output partition before a partitioned write, so each
+    task writes few files. The REBALANCE hint lets adaptive execution split a
+    partition holding a hot keyword across several tasks and merge small ones,
+    unlike a plain repartition by the partition columns."""
+    return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; existing rows are kept, so a repeated upload is stored twice."""
-    w = df.write.mode("append")
+    w = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -56,7 +64,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     """Replace only the partitions that ``df`` holds rows for; other partitions
     stay. A frame with no rows changes nothing."""
     (
-        df.write.mode("overwrite")
+        _balanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
