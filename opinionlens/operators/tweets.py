@@ -29,7 +29,7 @@ TWEET_TABLE_COLUMNS = (
 # later fetch, then higher counts, then the greater text; NULL is lowest. The
 # remaining columns only make the choice among full ties deterministic.
 RECORD_ORDER = ("fetched_at", "retweet_count", "favorite_count", "full_text")
-_TIE_BREAK = ("created_at", "lang", "retweeted", "user")
+TIE_BREAK = ("created_at", "lang", "retweeted", "user")
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
 def latest_records(archive: DataFrame, keys: Sequence[str] = ("keyword", "id")) -> DataFrame:
     """The current document per (keyword, id): what the raw store holds after
     every search batch was merged."""
-    return latest(archive, keys, RECORD_ORDER + _TIE_BREAK)
+    return latest(archive, keys, RECORD_ORDER + TIE_BREAK)
 
 
 def english(archive: DataFrame) -> DataFrame:
@@ -175,5 +175,5 @@ def latest_by_id(archive: DataFrame) -> DataFrame:
     text, then keyword (NULL lowest)."""
     return latest(
         archive, ["id"],
-        ("fetched_at", "retweet_count", "favorite_count", "full_text", "keyword") + _TIE_BREAK,
+        ("fetched_at", "retweet_count", "favorite_count", "full_text", "keyword") + TIE_BREAK,
     )

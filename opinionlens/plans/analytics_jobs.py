@@ -205,7 +205,7 @@ def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     tw = tweet_jobs.score_tweet_batch(
         tweets.candidates_all_keywords(tables.tweets(spark, data_dir)), w
     ).select("keyword", "compound_score", F.lit("twitter").alias("source"))
-    yt = video_jobs._scored_versions(spark, data_dir, w).select(
+    yt = video_jobs.scored_versions(spark, data_dir, w).select(
         "keyword", "compound_score", F.lit("youtube").alias("source")
     )
     ul = upload_jobs.scored_upload_items(up.route(tables.uploads(spark, data_dir)), w).select(

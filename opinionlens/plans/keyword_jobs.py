@@ -11,10 +11,13 @@ instead of one Spark job per request.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinionlens.operators import report, tweets
+from opinionlens.operators.scoring import attach_scores
 from opinionlens.operators.tweets import check_keyword
 from opinionlens.plans import stores, tweet_jobs, upload_jobs, video_jobs
 from opinionlens.session import new_store_dir
@@ -22,6 +25,11 @@ from opinionlens.sources import tables
 from opinionlens.sources import uploads as up
 
 
+def _folder_key(keyword: str) -> str:
+    """A stable folder name for a keyword's report (keywords may hold any text)."""
+    return hashlib.sha1(keyword.encode("utf-8")).hexdigest()[:16]
+
+
 class NotFound(LookupError):
     """The keyword's search batch is empty; nothing was written."""
 
@@ -54,12 +62,12 @@ def run_tweet_keyword(spark: SparkSession, data_dir: str, keyword: str, root: st
         batch.unpersist()
         raise NotFound(keyword)
     stores.upsert(spark, f"{root}/raw/tweets", batch, tables.TWEET_ARCHIVE,
-                  keys=["keyword", "id"], order=tweets.RECORD_ORDER + tweets._TIE_BREAK)
+                  keys=["keyword", "id"], order=tweets.RECORD_ORDER + tweets.TIE_BREAK)
     scored = tweet_jobs.score_tweet_batch(batch, tweet_jobs.words(spark, data_dir))
     stores.overwrite_partitions(scored, f"{root}/scored/tweets")
     batch.unpersist()
     stored = stores.read_store(spark, f"{root}/scored/tweets", tweet_jobs.SCORED_TWEETS, [keyword])
-    _write_report(tweet_report(stored), f"{root}/report/tweets/{abs(hash(keyword))}")
+    _write_report(tweet_report(stored), f"{root}/report/tweets/{_folder_key(keyword)}")
     return stored
 
 
@@ -86,7 +94,7 @@ def refresh_tweet_store(spark: SparkSession, data_dir: str, root: str) -> DataFr
     batches = tweets.search_all_keywords(archive, _typed_keywords(spark, data_dir, "twitter"))
     batches = batches.select(*tweets.ARCHIVE_COLUMNS)
     stores.upsert(spark, f"{root}/raw/tweets", batches, tables.TWEET_ARCHIVE,
-                  keys=["keyword", "id"], order=tweets.RECORD_ORDER + tweets._TIE_BREAK)
+                  keys=["keyword", "id"], order=tweets.RECORD_ORDER + tweets.TIE_BREAK)
     scored = tweet_jobs.score_tweet_batch(batches, tweet_jobs.words(spark, data_dir))
     stores.overwrite_partitions(scored, f"{root}/scored/tweets")
     return stores.read_store(spark, f"{root}/scored/tweets", tweet_jobs.SCORED_TWEETS)
@@ -113,12 +121,12 @@ def run_video_keyword(spark: SparkSession, data_dir: str, keyword: str, root: st
     if batch.isEmpty():
         batch.unpersist()
         raise NotFound(keyword)
-    video_jobs._merge_raw(spark, f"{root}/raw/videos", batch)
+    video_jobs.merge_raw(spark, f"{root}/raw/videos", batch)
     scored = video_jobs.score_video_batch(batch, tweet_jobs.words(spark, data_dir))
     stores.overwrite_partitions(scored, f"{root}/scored/videos")
     batch.unpersist()
     stored = stores.read_store(spark, f"{root}/scored/videos", video_jobs.SCORED_VIDEOS, [keyword])
-    _write_report(video_jobs.video_report(stored), f"{root}/report/videos/{abs(hash(keyword))}")
+    _write_report(video_jobs.video_report(stored), f"{root}/report/videos/{_folder_key(keyword)}")
     return stored
 
 
@@ -135,7 +143,7 @@ def refresh_video_store(spark: SparkSession, data_dir: str, root: str) -> DataFr
     """Run the video job for every logged video request at once."""
     responses = tables.video_responses(spark, data_dir)
     batches = video_jobs.search_batches(responses, _typed_keywords(spark, data_dir, "youtube"))
-    video_jobs._merge_raw(spark, f"{root}/raw/videos", batches)
+    video_jobs.merge_raw(spark, f"{root}/raw/videos", batches)
     scored = video_jobs.score_video_batch(batches, tweet_jobs.words(spark, data_dir))
     stores.overwrite_partitions(scored, f"{root}/scored/videos")
     return stores.read_store(spark, f"{root}/scored/videos", video_jobs.SCORED_VIDEOS)
@@ -158,7 +166,7 @@ def refresh_dataset_store(spark: SparkSession, data_dir: str, root: str) -> Data
         F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id")
     )
     chosen = kept.join(latest, ["rk", "request_id"], "left_semi")
-    scored = upload_jobs.attach_scores(chosen, tweet_jobs.words(spark, data_dir), "text").select(
+    scored = attach_scores(chosen, tweet_jobs.words(spark, data_dir), "text").select(
         "upload_id", "item_no", "text", "compound_score", "positive_score", "negative_score",
         F.col("rk").alias("keyword"),
     )

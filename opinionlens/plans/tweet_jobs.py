@@ -118,7 +118,7 @@ def tweet_raw_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
     path = (store_dir or new_store_dir(spark, "raw_tweets")) + "/raw/tweets"
     stores.upsert(
         spark, path, tables.tweets(spark, data_dir), tables.TWEET_ARCHIVE,
-        keys=["keyword", "id"], order=tweets.RECORD_ORDER + tweets._TIE_BREAK,
+        keys=["keyword", "id"], order=tweets.RECORD_ORDER + tweets.TIE_BREAK,
     )
     return stores.read_store(spark, path, tables.TWEET_ARCHIVE)
 

@@ -119,13 +119,13 @@ def _raw_rows(it: DataFrame) -> DataFrame:
     )
 
 
-def _merge_raw(spark: SparkSession, path: str, it: DataFrame) -> None:
+def merge_raw(spark: SparkSession, path: str, it: DataFrame) -> None:
     rows = _raw_rows(it).withColumn("neg_position", -F.col("position"))
     schema = T.StructType(RAW_VIDEOS.fields + [T.StructField("neg_position", T.IntegerType())])
     stores.upsert(spark, path, rows, schema, keys=["keyword", "etag"], order=_RAW_ORDER)
 
 
-def _read_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(RAW_VIDEOS.fields + [T.StructField("neg_position", T.IntegerType())])
     return stores.read_store(spark, path, schema)
 
@@ -136,8 +136,8 @@ def video_raw_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
     responses = _responses(spark, data_dir)
     root = store_dir or new_store_dir(spark, "raw_videos")
     videos.quarantine(responses).write.mode("append").parquet(root + "/quarantine/videos")
-    _merge_raw(spark, root + "/raw/videos", videos.parse_items(responses))
-    return _read_raw(spark, root + "/raw/videos").select(*RAW_VIDEO_COLUMNS)
+    merge_raw(spark, root + "/raw/videos", videos.parse_items(responses))
+    return read_raw(spark, root + "/raw/videos").select(*RAW_VIDEO_COLUMNS)
 
 
 def raw_video_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def raw_video_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["keyword", "etag"], _RAW_ORDER).select(*RAW_VIDEO_COLUMNS)
 
 
-def _scored_versions(spark: SparkSession, data_dir: str, w: Words | None = None) -> DataFrame:
+def scored_versions(spark: SparkSession, data_dir: str, w: Words | None = None) -> DataFrame:
     rows = raw_video_rows(spark, data_dir).where(F.col("video_id").isNotNull()).select(
         "keyword", "etag", "video_id", F.col("title").alias("video_title"), "description",
         "channel_title",
@@ -158,7 +158,7 @@ def _scored_versions(spark: SparkSession, data_dir: str, w: Words | None = None)
 
 def video_scoring_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video version ever fetched, under every keyword, with title scores."""
-    return _scored_versions(spark, data_dir).select(
+    return scored_versions(spark, data_dir).select(
         "keyword", "etag", "video_id", "video_title", "description", "channel_title",
         *SCORE_COLUMNS,
     )
@@ -196,7 +196,7 @@ def channel_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_description_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword: how often the description's polarity equals the title's."""
     w = words(spark, data_dir)
-    scored = _scored_versions(spark, data_dir, w).where(F.col("compound_score").isNotNull())
+    scored = scored_versions(spark, data_dir, w).where(F.col("compound_score").isNotNull())
     both = attach_scores(scored, w, "description", prefix="description_")
     title_p = polarity(F.col("compound_score"))
     desc_p = polarity(F.col("description_compound_score"))
