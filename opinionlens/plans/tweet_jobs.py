@@ -132,32 +132,39 @@ def tweet_scoring_all(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive, negative and neutral rows per keyword of every English tweet."""
     return report.polarity_counts(scored_candidates(spark, data_dir))
 
 
 def polarity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-number percentage share of each non-empty class per keyword."""
     return report.polarity_shares(report.polarity_counts(scored_candidates(spark, data_dir)))
 
 
 def compound_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distinct compound score per keyword."""
     return report.compound_histogram(scored_candidates(spark, data_dir))
 
 
 def polarity_counts_first_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original report's literal counts: per sign, one score group's size."""
     return report.polarity_counts_first_group(
         report.compound_histogram(scored_candidates(spark, data_dir))
     )
 
 
 def score_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted (positive, negative) points per keyword."""
     return report.score_scatter(scored_candidates(spark, data_dir))
 
 
 def binned_score_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter counted in 0.05-wide bins per keyword."""
     return report.binned_score_scatter(scored_candidates(spark, data_dir))
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored tweet's positive and negative score from the same row."""
     return report.score_pairs(scored_candidates(spark, data_dir), ["keyword", "tweet_id"])
 
 
@@ -166,22 +173,26 @@ def _tweet_tie() -> list:
 
 
 def top_positive(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k highest compound scores above 0 per keyword, ties by smaller id."""
     return report.top_positive(
         scored_candidates(spark, data_dir), ["keyword"], _tweet_tie(), REPORT_COLUMNS, k
     )
 
 
 def top_negative(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k lowest compound scores below 0 per keyword, ties by smaller id."""
     return report.top_negative(
         scored_candidates(spark, data_dir), ["keyword"], _tweet_tie(), REPORT_COLUMNS, k
     )
 
 
 def tweet_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tweet id: keywords, fetches and its latest counts and text."""
     return tweets.latest_snapshot(tables.tweets(spark, data_dir))
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive records stored more than once, identical in every column."""
     return tweets.duplicate_records(tables.tweets(spark, data_dir))
 
 
