@@ -44,3 +44,25 @@ def test_approx_top_terms_bounds(spark, data_dir):
     assert len(got) <= 100
     assert {t for t, c in counts.items() if c > 0.01 * n} <= set(got)
     assert all(abs(v - counts[t]) <= 0.001 * n and counts[t] >= 0.005 * n for t, v in got.items())
+
+
+def test_approx_quantiles_within_rank_error(spark, data_dir):
+    from collections import defaultdict
+
+    from opinionlens.plans import tweet_jobs
+
+    scores = defaultdict(list)
+    for r in tweet_jobs.scored_candidates(spark, data_dir).select("keyword", "compound_score").collect():
+        if r.compound_score is not None:
+            scores[r.keyword].append(r.compound_score)
+    for r in jobs.approx_compound_quantiles(spark, data_dir).collect():
+        vals = sorted(scores[r.keyword])
+        n = len(vals)
+        assert r.n == n
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            # A value covers the ranks from the count of scores below it to the
+            # count at or below it; under this reading exact quantiles pass.
+            below = vals.index(q)
+            at_or_below = n - vals[::-1].index(q)
+            target = p * n
+            assert below - 0.01 * n <= target <= at_or_below + 0.01 * n, (r.keyword, p, q)
