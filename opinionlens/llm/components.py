@@ -13,6 +13,14 @@ def _smallest_first(pairs: DataFrame) -> DataFrame:
     return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    nodes = ends.select("end.*").groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return nodes.where("up > 1 or up = 1 and least = 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for links ``(a, b)``.
 
@@ -22,18 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     others do not appear.
     """
     edges = saved(_smallest_first(links.where("a is not null and b is not null").select("a", "b")), "links")
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        near = with_group_value(both, "a", "b", F.col("b"), F.min)
+    while not _only_stars(edges):
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        near = with_group_value(both.select("e.*"), "a", "b", F.col("b"), F.min)
         large = _smallest_first(near.where("b > a").select("b", F.least("of_group", "a").alias("a")))
         near = with_group_value(large, "a", "b", F.col("b"), F.min)
-        small = near.select(F.col("b").alias("a"), F.col("of_group").alias("b")).unionByName(
-            near.select("a", F.col("of_group").alias("b")))
+        small = near.select(F.explode(F.array("a", "b")).alias("a"), F.col("of_group").alias("b"))
         edges = saved(_smallest_first(small), "links")
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
