@@ -190,7 +190,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs.append(n_runs)
             digests.append(hashlib.sha256(rest).hexdigest())
             kept_texts.append(rest)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                                           pa.array(runs, pa.int64()), pa.array(digests, pa.string()),
                                           pa.array(kept_texts, pa.binary())],
                                          names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
@@ -201,10 +201,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Removes every byte covered by a ``LENGTH``-byte string that also starts anywhere
     else, in the same text or another. Texts are UTF-8 bytes, null an empty text.
-    Ids must be unique and not null; other columns are ignored. ``kept`` may cut
+    Ids must be unique; rows with a null id are left out and other columns ignored. ``kept`` may cut
     through a character and is therefore binary.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # Both joins below shuffle the texts by id. Spark does so once if both plans are alike,
+    # hence the filter, and columns that are renamed only where their names differ.
+    named = [F.col(c) if c == name else F.col(c).alias(name) for c, name in ((id_col, "doc_id"), (text_col, "text"))]
+    rows = docs.where(F.col(id_col).isNotNull()).select(*named)
     sort = lambda df: df.repartition("spread").sortWithinPartitions("rank", "passage")
     passages = saved(sort(rows.mapInArrow(_rank_halves, RANKED)).mapInArrow(lambda b: _compare(b, True), FOUND),
                      "repeated_passages")

@@ -35,6 +35,8 @@ PRIOR_DOCUMENTS = 20.0
 DRIFT = 0.7
 #: Strength from which on more makes no difference: chance reaches it once in exp(12) texts.
 SURE = 12.0
+#: Texts with fewer words are judged like texts of this many.
+SHORT = 100
 SCORE_SCHEMA = ("doc_id long, strength double, "
                 "passages array<struct<first_word: int, last_word: int, score: double>>")
 
@@ -138,7 +140,7 @@ def _score(batches: Iterator[pa.RecordBatch], scores: np.ndarray, decay: float)
         for first, tokens, bounds in _tokens(batch.column(1)):
             values = scores[tokens].max(axis=1)  # a word counts by its most telling stem
             # The best of a clean text's n tokens reaches decay * score of about log(n) by chance.
-            chance = np.log(np.maximum(np.diff(bounds), 1))
+            chance = np.log(np.maximum(np.diff(bounds), SHORT))
             strength[first : first + len(chance)] = -chance
             high = np.concatenate([[0], np.cumsum(values > 0)])
             for row in np.flatnonzero(high[bounds[1:]] > high[bounds[:-1]]):
