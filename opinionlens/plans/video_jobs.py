@@ -69,7 +69,7 @@ def video_response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts of every archived search per keyword."""
     outcome = videos.with_outcome(_responses(spark, data_dir))
     has_video = F.exists(
-        F.coalesce(F.col("parsed.items"), F.array()), lambda it: it["id"]["videoId"].isNotNull()
+        F.coalesce(F.col("parsed.items"), F.array()), lambda it: videos.item_text(it, "$.id.videoId").isNotNull()
     )
     kind = F.coalesce(F.col("reason"), F.when(has_video, F.lit("ok")).otherwise(F.lit("empty")))
     return outcome.groupBy("keyword", kind.alias("outcome")).agg(

@@ -96,7 +96,7 @@ def csv_records(routed: DataFrame) -> DataFrame:
     )
     return recs.select(
         "upload_id",
-        F.col("recs")[0].alias("header"),
+        F.get("recs", F.lit(0)).alias("header"),  # NULL for an empty file
         F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0))).alias("records"),
     )
 
@@ -148,7 +148,7 @@ def _fits(value: Column) -> dict[str, Column]:
         "double": value.rlike(_NUMBER),
         "boolean": F.lower(value).isin("true", "false"),
         "date": value.rlike(_DATE) & F.expr("try_to_date(value, 'yyyy-MM-dd')").isNotNull(),
-        "timestamp": value.rlike(_TIMESTAMP),
+        "timestamp": value.rlike(_TIMESTAMP) & F.expr("try_cast(value AS TIMESTAMP)").isNotNull(),
     }
 
 
@@ -172,6 +172,17 @@ def _objects(values: Column) -> Column:
     return F.filter(values, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
 
 
+def _one_value(text: Column) -> Column:
+    """The text as a VARIANT when it is exactly one JSON value, else NULL.
+
+    A parser stops after the first value it finds. Text that follows it breaks the
+    surrounding object, and a second value shows up in the surrounding array.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, F.lit(0)))
+
+
 def json_records(routed: DataFrame) -> DataFrame:
     """Records of every json upload: ``upload_id, record_no (from 1), rec`` (a
     VARIANT object). Broken uploads give no records; see ``json_broken``."""
@@ -185,23 +196,19 @@ def json_records(routed: DataFrame) -> DataFrame:
 def _json_parsed(routed: DataFrame) -> DataFrame:
     """Every json upload with ``recs``: its record objects, or NULL when broken.
 
-    Content that is exactly one JSON value is detected by parsing it wrapped in
-    brackets, since a bare parse stops after the first value; an array gives its
-    object elements, an object gives itself. Otherwise, when every non-blank line
+    Content that is one JSON value gives its object elements if it is an array, and
+    itself if it is an object. Otherwise, when every non-blank line
     is a JSON object, each line is a record.
     """
     js = routed.where(F.col("format") == "json")
-    whole = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit("]"))), "$", "array<variant>"
-    )
     non_blank = F.filter(
         F.split(F.col("content"), _LINE_BREAK),
         lambda ln: F.regexp_replace(ln, WHITESPACE_CLASS + "+", "") != "",
     )
     staged = js.select(
         "upload_id",
-        F.when(F.size(whole) == 1, whole[0]).alias("single"),
-        F.transform(non_blank, lambda ln: F.try_parse_json(ln)).alias("line_values"),
+        _one_value(F.col("content")).alias("single"),
+        F.transform(non_blank, _one_value).alias("line_values"),
     )
     single_kind = F.schema_of_variant("single")
     line_recs = F.when(

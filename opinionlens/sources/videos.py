@@ -14,32 +14,10 @@ from pyspark.sql import types as T
 
 _S = T.StringType()
 
-ITEM = T.StructType(
-    [
-        T.StructField("kind", _S),
-        T.StructField("etag", _S),
-        T.StructField("id", T.StructType([
-            T.StructField("kind", _S), T.StructField("videoId", _S), T.StructField("channelId", _S),
-        ])),
-        T.StructField("snippet", T.StructType([
-            T.StructField("publishedAt", _S),
-            T.StructField("channelId", _S),
-            T.StructField("title", _S),
-            T.StructField("description", _S),
-            T.StructField("channelTitle", _S),
-            T.StructField("liveBroadcastContent", _S),
-        ])),
-    ]
-)
-
-BODY = T.StructType(
-    [
-        T.StructField("kind", _S),
-        T.StructField("etag", _S),
-        T.StructField("items", T.ArrayType(ITEM)),
-        T.StructField("_corrupt_record", _S),
-    ]
-)
+# Items stay VARIANT values, so that one odd item does not cost its whole response.
+BODY = T.StructType([T.StructField("kind", _S), T.StructField("etag", _S), T.StructField("items", T.ArrayType(T.VariantType()))])
+# The body is parsed as the one member of an object: text after it is then an error.
+_WRAPPED = T.StructType([T.StructField("body", BODY), T.StructField("_corrupt_record", _S)])
 
 ITEM_COLUMNS = (
     "response_id", "keyword", "fetched_at", "position", "etag", "item_kind", "video_id",
@@ -59,7 +37,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     ``invalid_json``.
     """
     parsed = F.from_json(
-        F.col("body"), BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+        F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")), _WRAPPED, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
     staged = responses.withColumn("__p", parsed)
     reason = (
@@ -72,7 +50,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         )
     )
     return staged.withColumn("reason", reason).withColumn(
-        "parsed", F.when(F.col("reason").isNull(), F.col("__p"))
+        "parsed", F.when(F.col("reason").isNull(), F.col("__p.body"))
     ).drop("__p")
 
 
@@ -88,6 +66,12 @@ def quarantine(responses: DataFrame) -> DataFrame:
     )
 
 
+def item_text(item: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON string, else NULL."""
+    value = F.try_variant_get(item, path, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(item, path, "string"))
+
+
 def items(parsed: DataFrame) -> DataFrame:
     """One row per element of each usable response's items, in array order."""
     # posexplode_outer plus a NULL filter keeps the optimizer from inferring a
@@ -99,13 +83,13 @@ def items(parsed: DataFrame) -> DataFrame:
     return exploded.select(
         "response_id", "keyword", "fetched_at",
         F.col("position").cast("int").alias("position"),
-        F.col("item.etag").alias("etag"),
-        F.col("item.id.kind").alias("item_kind"),
-        F.col("item.id.videoId").alias("video_id"),
-        F.col("item.snippet.title").alias("title"),
-        F.col("item.snippet.description").alias("description"),
-        F.col("item.snippet.channelTitle").alias("channel_title"),
-        F.col("item.snippet.publishedAt").alias("published_at"),
+        item_text(F.col("item"), "$.etag").alias("etag"),
+        item_text(F.col("item"), "$.id.kind").alias("item_kind"),
+        item_text(F.col("item"), "$.id.videoId").alias("video_id"),
+        item_text(F.col("item"), "$.snippet.title").alias("title"),
+        item_text(F.col("item"), "$.snippet.description").alias("description"),
+        item_text(F.col("item"), "$.snippet.channelTitle").alias("channel_title"),
+        item_text(F.col("item"), "$.snippet.publishedAt").alias("published_at"),
     )
 
 
