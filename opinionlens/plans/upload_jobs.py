@@ -176,10 +176,9 @@ def text_items(routed: DataFrame) -> DataFrame:
     recs = up.json_records(routed).join(
         pick.where(F.col("format") == "json").select("upload_id", "text_column"), "upload_id"
     )
-    field = F.try_variant_get("rec", "$", "map<string,variant>")[F.col("text_column")]
     json_items = recs.join(names, "upload_id").select(
         "upload_id", F.col("record_no").alias("item_no"),
-        F.try_variant_get(field, "$", "string").alias("text"),
+        up.json_text(F.col("rec"), F.col("text_column")).alias("text"),
         F.lit("json").alias("format"), F.col("file_name").alias("dataset"),
     )
     return txt_items.unionByName(csv_items).unionByName(json_items)
@@ -276,7 +275,7 @@ def append_raw(routed: DataFrame, root: str) -> DataFrame:
     stores.append(cells.withColumnRenamed("file_name", "dataset"), root + "/raw/csv", ["dataset"])
     recs = up.json_records(routed).join(names, "upload_id")
     stores.append(
-        recs.select("upload_id", "record_no", F.to_json("rec").alias("record"),
+        recs.select("upload_id", "record_no", F.col("rec").alias("record"),
                     F.col("file_name").alias("dataset")),
         root + "/raw/json", ["dataset"],
     )

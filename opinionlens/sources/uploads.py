@@ -5,8 +5,9 @@ one reader call per file (and one schema per call) would mean a driver loop over
 uploads. Instead every upload is parsed inside the rows with built-in
 expressions: line splitting and sentence splitting with regular expressions,
 RFC 4180 CSV records and fields with possessive regular expressions (linear
-time, no backtracking stack), and JSON with the VARIANT type. All parsing runs
-in tasks; nothing is collected.
+time, no backtracking stack), and JSON element by element, so that only a single
+record, never a whole file, has to fit the VARIANT size limit. All parsing runs in
+tasks; nothing is collected.
 """
 
 from __future__ import annotations
@@ -30,12 +31,21 @@ def file_format(file_name: Column) -> Column:
 
 
 def route(uploads: DataFrame) -> DataFrame:
-    """Uploads with a ``format`` column and a ``reject_reason`` for unsupported ones."""
-    fmt = file_format(F.col("file_name"))
-    return uploads.withColumn("format", fmt).withColumn(
+    """Uploads with a ``format`` column, a ``reject_reason`` for unsupported ones, and
+    their parsed content: ``csv_rows`` (field arrays, header first) and ``json_rows``
+    (the text of each record; NULL when broken).
+
+    Spark drops the parsed columns from plans that do not read them. Jobs that read
+    them more than once persist the result, so that each file is parsed once.
+    """
+    routed = uploads.withColumn("format", file_format(F.col("file_name"))).withColumn(
         "reject_reason",
         F.when(F.col("format") == "unsupported", F.lit("unsupported file type")),
     )
+    return routed.withColumns({
+        "csv_rows": F.when(F.col("format") == "csv", _csv_rows(F.col("content"))),
+        "json_rows": F.when(F.col("format") == "json", _json_rows(F.col("content"))),
+    })
 
 
 # ---------------------------------------------------------------- plain text
@@ -70,34 +80,34 @@ def sentences(text_lines_df: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- CSV
 
-# A record: quoted fields (which may hold commas, doubled quotes and line breaks)
-# and unquoted runs, up to a line break outside quotes. Blank lines give none.
-_CSV_RECORD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^"\\r\\n]++)++'
-# A field: starts the record or follows a comma; quoted, or a run without commas.
-_CSV_FIELD = '(?<=^|,)(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+# A field is quoted up to the next comma or line break, or else a run without either.
+# A quote elsewhere in a field is an ordinary character.
+_CSV_FIELD = f"(?:{_QUOTED}(?=[,\\r\\n]|\\z)|[^,\\r\\n]*+)"
+# A record: fields between commas, up to a line break outside quotes. Blank lines give none.
+_CSV_RECORD = f"(?=[^\\r\\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.char_length(field) >= 2)
+    quoted = field.startswith('"') & field.rlike(f"^{_QUOTED}\\z")
     inner = F.replace(F.substring(field, 2, F.char_length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).when(field == "", F.lit(None).cast("string")).otherwise(field)
 
 
+def _csv_rows(content: Column) -> Column:
+    return F.transform(
+        F.regexp_extract_all(content, F.lit(_CSV_RECORD), 0),
+        lambda r: F.transform(F.regexp_extract_all(r, F.lit(f"(?<=^|,){_CSV_FIELD}"), 0), _unquote),
+    )
+
+
 def csv_records(routed: DataFrame) -> DataFrame:
     """Every csv upload as ``upload_id, header (array), records (array of field
     arrays, header excluded)``."""
-    csv = routed.where(F.col("format") == "csv")
-    recs = csv.select(
-        "upload_id",
-        F.transform(
-            F.regexp_extract_all(F.col("content"), F.lit(_CSV_RECORD), 0),
-            lambda r: F.transform(F.regexp_extract_all(r, F.lit(_CSV_FIELD), 0), _unquote),
-        ).alias("recs"),
-    )
-    return recs.select(
+    return routed.where(F.col("format") == "csv").select(
         "upload_id",
-        F.get("recs", F.lit(0)).alias("header"),  # NULL for an empty file
-        F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0))).alias("records"),
+        F.get("csv_rows", F.lit(0)).alias("header"),  # NULL for an empty file
+        F.slice("csv_rows", 2, F.greatest(F.size("csv_rows") - 1, F.lit(0))).alias("records"),
     )
 
 
@@ -168,65 +178,72 @@ def csv_types(cells: DataFrame, columns: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- JSON
 
-def _objects(values: Column) -> Column:
-    return F.filter(values, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
+# Text values of any length that fits a row.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
 
 
-def _one_value(text: Column) -> Column:
-    """The text as a VARIANT when it is exactly one JSON value, else NULL.
+def _from_json(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _JSON_OPTIONS)
 
-    A parser stops after the first value it finds. Text that follows it breaks the
-    surrounding object, and a second value shows up in the surrounding array.
+
+def _is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value. The parser skips over it, so nothing
+    is copied.
+
+    A parser alone stops after the first value it finds. The marker behind the text is
+    only reached when the text is valid as a field's value and as an array's content.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, F.lit(0)))
+    def reached(before: str, after: str) -> Column:
+        marked = F.concat(F.lit('{"value":' + before), text, F.lit(after + ',"end":1}'))
+        return _from_json(marked, "struct<end: int>")["end"].isNotNull()
 
+    return reached("", "") & reached("[", "]")
 
-def json_records(routed: DataFrame) -> DataFrame:
-    """Records of every json upload: ``upload_id, record_no (from 1), rec`` (a
-    VARIANT object). Broken uploads give no records; see ``json_broken``."""
-    return _json_parsed(routed).select(
-        "upload_id", F.posexplode_outer("recs").alias("i", "rec")
-    ).where(F.col("i").isNotNull()).select(
-        "upload_id", (F.col("i") + 1).cast("bigint").alias("record_no"), "rec"
-    )
+
+def _array_objects(text: Column) -> Column:
+    """The text of each element of a JSON array that is an object."""
+    elements = _from_json(text, "array<string>")
+    # NULL as soon as one element is neither an object nor null.
+    only_objects = _from_json(text, "array<struct<end: int>>").isNotNull()
+    kinds = F.transform(_from_json(text, "array<variant>"), F.schema_of_variant)
+    mixed = F.filter(F.arrays_zip(elements.alias("text"), kinds.alias("kind")),
+                     lambda e: e["kind"].startswith("OBJECT"))
+    return F.when(only_objects, F.filter(elements, lambda e: e.isNotNull())).otherwise(
+        F.transform(mixed, lambda e: e["text"]))
 
 
-def _json_parsed(routed: DataFrame) -> DataFrame:
-    """Every json upload with ``recs``: its record objects, or NULL when broken.
+def _json_rows(content: Column) -> Column:
+    """The text of every record of a JSON file, or NULL when it is broken.
 
     Content that is one JSON value gives its object elements if it is an array, and
-    itself if it is an object. Otherwise, when every non-blank line
-    is a JSON object, each line is a record.
+    itself if it is an object. Otherwise, when every non-blank line is a JSON object,
+    each line is a record.
     """
-    js = routed.where(F.col("format") == "json")
-    non_blank = F.filter(
-        F.split(F.col("content"), _LINE_BREAK),
-        lambda ln: F.regexp_replace(ln, WHITESPACE_CLASS + "+", "") != "",
-    )
-    staged = js.select(
-        "upload_id",
-        _one_value(F.col("content")).alias("single"),
-        F.transform(non_blank, _one_value).alias("line_values"),
-    )
-    single_kind = F.schema_of_variant("single")
-    line_recs = F.when(
-        (F.size("line_values") > 0)
-        & F.forall("line_values", lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))),
-        F.col("line_values"),
+    def is_a(text: Column, bracket: str) -> Column:
+        return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+
+    non_blank = F.filter(F.split(content, _LINE_BREAK), lambda ln: ln.rlike(f"(?!{WHITESPACE_CLASS})."))
+    objects = F.forall(non_blank, lambda ln: is_a(ln, "{") & _is_one_value(ln))
+    return (
+        F.when(is_a(content, "[") & _is_one_value(content), _array_objects(content))
+        .when(is_a(content, "{") & _is_one_value(content), F.array(content))
+        .when((F.size(non_blank) > 0) & objects, non_blank)
     )
-    recs = (
-        F.when(single_kind.startswith("ARRAY"), _objects(F.try_variant_get("single", "$", "array<variant>")))
-        .when(single_kind.startswith("OBJECT"), F.array("single"))
-        .otherwise(line_recs)
+
+
+def json_records(routed: DataFrame) -> DataFrame:
+    """Records of every json upload: ``upload_id, record_no (from 1), rec`` (the text
+    of a JSON object). Broken uploads give no records; see ``json_broken``."""
+    return routed.where(F.col("format") == "json").select(
+        "upload_id", F.posexplode_outer("json_rows").alias("i", "rec")
+    ).where(F.col("i").isNotNull()).select(
+        "upload_id", (F.col("i") + 1).cast("bigint").alias("record_no"), "rec"
     )
-    return staged.select("upload_id", recs.alias("recs"))
 
 
 def json_broken(routed: DataFrame) -> DataFrame:
-    """json uploads that parse neither as one value nor as JSON Lines."""
-    return _json_parsed(routed).where(F.col("recs").isNull()).select(
+    """json uploads that parse neither as one array or object nor as JSON Lines."""
+    return routed.where((F.col("format") == "json") & F.col("json_rows").isNull()).select(
         "upload_id", F.lit("invalid json").alias("reason")
     )
 
@@ -239,19 +256,25 @@ def _json_type(v: Column) -> Column:
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT"), F.lit("object"))
         .when(kind.startswith("ARRAY"), F.lit("array"))
+        .when(kind.isNull(), F.raise_error(F.lit("a JSON record exceeds the VARIANT size limit")))
         .otherwise(F.lit("number"))
     )
 
 
 def json_fields(records: DataFrame) -> DataFrame:
     """One row per (record, top-level field): upload_id, record_no, field,
-    json_type, value (decoded for strings, compact JSON text otherwise)."""
+    json_type, value (decoded for strings, compact JSON text otherwise). Of a field
+    that a record repeats, the first counts."""
     f = records.select(
-        "upload_id", "record_no",
-        F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "v"),
-    )
-    t = _json_type(F.col("v"))
+        "upload_id", "record_no", _from_json(F.col("rec"), "map<string,string>").alias("texts"),
+        _from_json(F.col("rec"), "map<string,variant>").alias("values"),
+    ).select("*", F.explode(F.array_distinct(F.map_keys("texts"))).alias("field"))
     return f.select(
-        "upload_id", "record_no", "field", t.alias("json_type"),
-        F.when(t == "string", F.variant_get("v", "$", "string")).otherwise(F.to_json("v")).alias("value"),
+        "upload_id", "record_no", "field", _json_type(F.col("values")[F.col("field")]).alias("json_type"),
+        F.coalesce(F.col("texts")[F.col("field")], F.lit("null")).alias("value"),
     )
+
+
+def json_text(record: Column, field: Column) -> Column:
+    """The value of a top-level ``field`` of a JSON record as text; NULL when absent or null."""
+    return _from_json(record, "map<string,string>")[field]

@@ -42,6 +42,7 @@ def spark(scratch: str) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("opinionlens-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -40,3 +40,30 @@ def test_an_odd_item_keeps_its_response(spark):
     found = videos.parse_items(responses).orderBy("position").collect()
     assert [(r.response_id, r.etag, r.video_id, r.title) for r in found] == [(0, "e1", None, None), (0, "e2", "v", "T")]
     assert {r.response_id: r.reason for r in videos.quarantine(responses).collect()} == dict.fromkeys((1, 2, 3), "invalid_json")
+
+
+def test_a_quote_inside_an_unquoted_field_is_text(spark):
+    files = routed(spark, {"a.csv": 'size,note\n5" screen,x\n"7"" tab","a\nb"\n"open,y\n9,"q" r'})
+    cells = uploads.csv_cells(files).orderBy("record_no", "position").collect()
+    assert [r.value for r in cells] == ['5" screen', "x", '7" tab', "a\nb", '"open', "y", "9", '"q" r']
+
+
+def test_nested_values_keep_their_key_order(spark):
+    files = routed(spark, {"a.json": '[{"m": {"z": 1, "b": [1, "{}"]}, "n": null, "t": "{}"}, "{}"]'})
+    fields = uploads.json_fields(uploads.json_records(files)).orderBy("field").collect()
+    assert [(r.record_no, r.field, r.json_type, r.value) for r in fields] == [
+        (1, "m", "object", '{"z":1,"b":[1,"{}"]}'), (1, "n", "null", "null"), (1, "t", "string", "{}")]
+
+
+def test_large_json_files_are_read_whole(spark):
+    for record, copies, end, records, length in (
+        ('{"a":"' + "x" * 990 + '"},', 150_000, '{"a":"y"}]', 150_001, 990),
+        ("x" * 1000, 30_000, '"}]', 1, 30_000_000),
+    ):
+        start = "[" if records > 1 else '[{"a":"'
+        file = spark.range(copies, copies + 1).select(
+            F.col("id").alias("upload_id"), F.lit("a.json").alias("file_name"),
+            F.concat(F.lit(start), F.repeat(F.lit(record), F.col("id").cast("int")), F.lit(end)).alias("content"))
+        found = uploads.json_records(uploads.route(file)).agg(
+            F.count("*"), F.max(F.length(uploads.json_text(F.col("rec"), F.lit("a"))))).first()
+        assert tuple(found) == (records, length)
