@@ -55,18 +55,18 @@ MODIFIER_KINDS = ("booster", "dampener", "negator", "contrast")
 
 
 def load_modifiers(modifiers: DataFrame) -> DataFrame:
-    """``(term, kind)`` with lower-cased terms and known kinds only."""
-    return modifiers.where(F.col("kind").isin(*MODIFIER_KINDS)).select(
-        F.lower("term").alias("term"), F.col("kind")
-    ).dropDuplicates(["term"])
+    """``(term, kinds)``: each lower-cased term with all its known kinds."""
+    return modifiers.where(F.col("kind").isin(*MODIFIER_KINDS)).groupBy(
+        F.lower("term").alias("term")
+    ).agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
 
 
 def word_table(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """One row per known word: ``term``, its ``valence`` (NULL when it is only a
-    modifier) and its modifier ``kind`` (NULL when it is only a lexicon term)."""
+    modifier) and its modifier ``kinds`` (NULL when it is only a lexicon term)."""
     lex = load_lexicon(lexicon)
     mods = load_modifiers(modifiers)
-    return lex.join(mods, "term", "full_outer").select("term", "valence", "kind")
+    return lex.join(mods, "term", "full_outer").select("term", "valence", "kinds")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_WORDS) -> DataFrame:

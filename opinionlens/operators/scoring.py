@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opinionlens.functions.text import count_char, is_all_caps, tokens
 from opinionlens.operators.lexicon import bounded_broadcast, word_table
@@ -121,7 +122,7 @@ def _lookup_self(df: DataFrame, words: Words, how: str) -> DataFrame:
     return joined.select(
         *[F.col(f"src.{c}") for c in cols],
         F.col("w0.valence").alias("lex"),
-        F.col("w0.kind").alias("kind"),
+        F.col("w0.kinds").alias("kinds"),
     )
 
 
@@ -132,7 +133,7 @@ def _lookup_predecessors(df: DataFrame, words: Words) -> DataFrame:
         df = joined.select(
             *[F.col(f"src.{c}") for c in cols],
             F.col(f"w{d}.valence").isNotNull().alias(f"p{d}_lex"),
-            F.col(f"w{d}.kind").alias(f"p{d}_kind"),
+            F.col(f"w{d}.kinds").alias(f"p{d}_kinds"),
         )
     return df
 
@@ -151,7 +152,7 @@ def _rule_valence(df: DataFrame) -> Column:
             F.struct(
                 F.col(f"prev{d}").alias("prev"),
                 F.coalesce(F.col(f"p{d}_lex"), F.lit(False)).alias("lex"),
-                F.col(f"p{d}_kind").alias("kind"),
+                F.col(f"p{d}_kinds").alias("kinds"),
                 F.lit(BOOSTER_INCREMENT * scale).alias("step"),
             )
             for d, scale in zip((1, 2, 3), DISTANCE_SCALE)
@@ -161,11 +162,11 @@ def _rule_valence(df: DataFrame) -> Column:
     def visit(v: Column, p: Column) -> Column:
         applies = (v != 0) & p["prev"].isNotNull() & ~p["lex"]
         shifted = (
-            F.when(applies & (p["kind"] == "booster"), v + F.signum(v) * p["step"])
-            .when(applies & (p["kind"] == "dampener"), v - F.signum(v) * p["step"])
+            F.when(applies & F.array_contains(p["kinds"], "booster"), v + F.signum(v) * p["step"])
+            .when(applies & F.array_contains(p["kinds"], "dampener"), v - F.signum(v) * p["step"])
             .otherwise(v)
         )
-        negated = applies & ((p["kind"] == "negator") | p["prev"].endswith("n't"))
+        negated = applies & (F.array_contains(p["kinds"], "negator") | p["prev"].endswith("n't"))
         return F.when(F.coalesce(negated, F.lit(False)), shifted * NEGATION_FACTOR).otherwise(
             shifted
         )
@@ -190,7 +191,7 @@ def token_valences(texts: DataFrame, words: Words) -> DataFrame:
     rows = _token_rows(distinct_texts(texts))
     rows = _lookup_predecessors(_lookup_self(rows, words, "left"), words)
     rows = rows.withColumn("v_rule", _rule_valence(rows))
-    first_contrast = F.min(F.when(F.col("kind") == "contrast", F.col("pos"))).over(
+    first_contrast = F.min(F.when(F.array_contains("kinds", "contrast"), F.col("pos"))).over(
         Window.partitionBy("text")
     )
     return rows.select(
@@ -275,7 +276,7 @@ def score_texts(texts: DataFrame, words: Words, text_col: str = "text") -> DataF
     """
     distinct = distinct_texts(texts, text_col)
     rows = _lookup_self(_token_rows(distinct), words, "inner").where(
-        F.col("lex").isNotNull() | (F.col("kind") == "contrast")
+        F.col("lex").isNotNull() | F.array_contains("kinds", "contrast")
     )
     rows = _lookup_predecessors(rows, words)
     hits = (
@@ -284,7 +285,7 @@ def score_texts(texts: DataFrame, words: Words, text_col: str = "text") -> DataF
             F.struct(
                 F.col("pos"),
                 _rule_valence(rows).alias("v_rule"),
-                (F.col("kind") == "contrast").alias("is_contrast"),
+                F.array_contains("kinds", "contrast").alias("is_contrast"),
             ).alias("hit"),
         )
         .groupBy("text", "n_tokens", "n_bang", "n_question")
@@ -296,6 +297,26 @@ def score_texts(texts: DataFrame, words: Words, text_col: str = "text") -> DataF
     )
 
 
+def _join_on_text(df: DataFrame, scores: DataFrame, text_col: str) -> DataFrame:
+    """Left join of the rows to the scores of their text (column ``text`` of ``scores``).
+
+    The join has the text's hash as a second key. The scores are partitioned by text
+    alone, so Spark shuffles both sides anew, and adaptive execution can then split the
+    rows of a very frequent text over several tasks. Rows without a text, which match
+    nothing, are spread by the hash of their other columns.
+    """
+    others = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
+    spread = F.when(F.col(text_col).isNull(), F.xxhash64(*others)).otherwise(F.xxhash64(text_col))
+    rows = df.withColumn("__text_hash", spread)
+    found = scores.withColumnRenamed("text", "__scored_text").withColumn(
+        "__scored_hash", F.xxhash64("__scored_text"))
+    return rows.join(
+        found,
+        (F.col("__text_hash") == F.col("__scored_hash")) & (rows[text_col] == F.col("__scored_text")),
+        "left",
+    ).drop("__text_hash", "__scored_hash", "__scored_text")
+
+
 def attach_scores(
     df: DataFrame,
     words: Words,
@@ -306,10 +327,9 @@ def attach_scores(
     rows and columns. Each distinct text is scored once; NULL text gets NULL
     scores. ``prefix`` is put before the score column names."""
     scores = score_texts(df, words, text_col).select(
-        F.col("text").alias("__scored_text"),
-        *[F.col(c).alias(prefix + c) for c in SCORE_COLUMNS],
+        "text", *[F.col(c).alias(prefix + c) for c in SCORE_COLUMNS]
     )
-    return df.join(scores, df[text_col] == scores["__scored_text"], "left").drop("__scored_text")
+    return _join_on_text(df, scores, text_col)
 
 
 def polarity(score: Column) -> Column:
@@ -341,7 +361,6 @@ def attach_custom_scores(df: DataFrame, text_col: str, scorer, prefix: str = "")
             yield out
 
     scored = distinct_texts(df, text_col).mapInPandas(run, _SCORES_DDL).select(
-        F.col("text").alias("__scored_text"),
-        *[F.col(c).alias(prefix + c) for c in SCORE_COLUMNS],
+        "text", *[F.col(c).alias(prefix + c) for c in SCORE_COLUMNS]
     )
-    return df.join(scored, df[text_col] == scored["__scored_text"], "left").drop("__scored_text")
+    return _join_on_text(df, scored, text_col)
