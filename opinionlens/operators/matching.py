@@ -1,83 +1,55 @@
-"""Match many keywords against many texts at once, without pairing every
-keyword with every text.
+"""Match many keywords against many texts at once, without pairing every keyword
+with every text.
 
-Each task builds an Aho-Corasick automaton over the keyword set and scans each
-of its texts once, so the work is linear in the text length plus the matches.
-The keyword set is a dimension table: it is shipped to the tasks in chunks of
-at most ``max_keywords`` (its size is counted first), and each chunk makes one
-pass over the texts. Per-batch counts are combined by a Spark aggregate.
+Each keyword is looked up by its first characters among the short character runs of a
+text. The few keywords that meet a text this way are then compared with it in full.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_KEYWORDS_PER_PASS = 200_000
-
-_OUT = "keyword string, exact_texts long, caseless_texts long"
+# Characters of a keyword that it is looked up by; shorter keywords use all they have.
+ANCHOR_LENGTH = 3
 
 
-def _counter(keywords: list[str]):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
+def _folded(text: Column) -> Column:
+    """Lower case, with one form of the Greek sigma, whose lower case depends on its place."""
+    return F.translate(F.lower(text), "ς", "σ")
 
-        exact = ahocorasick.Automaton()
-        caseless = ahocorasick.Automaton()
-        for kw in keywords:
-            if kw:
-                exact.add_word(kw, kw)
-                low = kw.lower()
-                if low in caseless:
-                    caseless.get(low).append(kw)
-                else:
-                    caseless.add_word(low, [kw])
-        exact.make_automaton()
-        caseless.make_automaton()
-        for pdf in batches:
-            e_counts: Counter = Counter()
-            c_counts: Counter = Counter()
-            for text in pdf["text"]:
-                e_counts.update({kw for _, kw in exact.iter(text)})
-                c_counts.update({kw for _, kws in caseless.iter(text.lower()) for kw in kws})
-            names = set(e_counts) | set(c_counts)
-            yield pd.DataFrame(
-                {
-                    "keyword": list(names),
-                    "exact_texts": [e_counts.get(n, 0) for n in names],
-                    "caseless_texts": [c_counts.get(n, 0) for n in names],
-                }
-            )
 
-    return count
+def _runs(text: Column, length: int) -> Column:
+    """All runs of ``length`` characters, overlapping ones included."""
+    if length == 0:
+        return F.array(F.lit(""))
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
 
 
-def match_counts(texts: DataFrame, keywords: DataFrame,
-                 max_keywords: int = MAX_KEYWORDS_PER_PASS) -> DataFrame:
+def match_counts(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per keyword: distinct texts containing it literally (case-sensitive), and
-    after Unicode lower-casing both. ``texts`` has a ``text`` column and
-    ``keywords`` a ``keyword`` column; every keyword gets a row."""
+    ignoring case. ``texts`` has a ``text`` column and ``keywords`` a ``keyword``
+    column; NULLs are ignored, every other keyword gets a row, and the empty keyword
+    is in every text."""
     kw = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
+    anchored = kw.select("keyword", F.substring(_folded(F.col("keyword")), 1, ANCHOR_LENGTH).alias("anchor"))
+    # At most ANCHOR_LENGTH + 1 different lengths.
+    lengths = sorted(r[0] for r in anchored.select(F.char_length("anchor")).distinct().collect())
+    if not lengths:
+        return kw.select("keyword", F.lit(0).cast("bigint").alias("exact_texts"),
+                         F.lit(0).cast("bigint").alias("caseless_texts"))
     distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    n = kw.count()
-    chunks = max(1, -(-n // max_keywords))
-    parts = []
-    for c in range(chunks):
-        chunk = kw if chunks == 1 else kw.where(F.pmod(F.xxhash64("keyword"), F.lit(chunks)) == c)
-        words = [r.keyword for r in chunk.collect()]
-        parts.append(distinct.mapInPandas(_counter(words), _OUT))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    summed = found.groupBy("keyword").agg(
-        F.sum("exact_texts").alias("exact_texts"), F.sum("caseless_texts").alias("caseless_texts")
+    runs = distinct.select("text", _folded(F.col("text")).alias("folded")).select(
+        "text", F.explode(F.array_distinct(F.concat(*[_runs(F.col("folded"), n) for n in lengths]))).alias("anchor")
+    )
+    # A text holds an anchor once and a keyword has one anchor, so each pair is met once.
+    exact = F.contains(F.col("text"), F.col("keyword"))
+    caseless = exact | F.contains(F.lower("text"), F.lower("keyword"))
+    found = runs.join(anchored, "anchor").groupBy("keyword").agg(
+        F.count_if(exact).alias("exact_texts"), F.count_if(caseless).alias("caseless_texts")
     )
-    return kw.join(summed, "keyword", "left").select(
+    return kw.join(found, "keyword", "left").select(
         "keyword",
-        F.coalesce(F.col("exact_texts"), F.lit(0)).cast("bigint").alias("exact_texts"),
-        F.coalesce(F.col("caseless_texts"), F.lit(0)).cast("bigint").alias("caseless_texts"),
+        F.coalesce(F.col("exact_texts"), F.lit(0)).alias("exact_texts"),
+        F.coalesce(F.col("caseless_texts"), F.lit(0)).alias("caseless_texts"),
     )

@@ -4,7 +4,7 @@ keyword presence and keyword overlap."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinionlens.functions.text import WHITESPACE_CLASS, tokens, utc_day
@@ -224,6 +224,11 @@ def _text_tokens(texts: DataFrame) -> DataFrame:
     ).select("text", "pos", F.lower("tok").alias("low"))
 
 
+def _text_uses(scored: DataFrame, by: Column) -> DataFrame:
+    """Rows per distinct text and ``by``, so that a frequent text meets its tokens once."""
+    return scored.groupBy(F.col("full_text").alias("text"), by).agg(F.count(F.lit(1)).alias("uses"))
+
+
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = tweet_jobs.scored_candidates(spark, data_dir).where(F.col("full_text").isNotNull())
     lex = bounded_broadcast(load_lexicon(tables.lexicon(spark, data_dir)).select(
@@ -233,14 +238,15 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     per_text = toks.join(lex, "low", "left").groupBy("text").agg(
         F.count(F.lit(1)).alias("n_tokens"), F.count("hit").alias("n_hits")
     )
-    rows = scored.join(per_text, scored["full_text"] == per_text["text"], "left")
-    tok = F.coalesce(F.col("n_tokens"), F.lit(0))
-    hit = F.coalesce(F.col("n_hits"), F.lit(0))
+    uses = _text_uses(scored, F.col("keyword"))
+    rows = uses.join(per_text, "text", "left")
+    tok = F.coalesce(F.col("n_tokens"), F.lit(0)) * F.col("uses")
+    hit = F.coalesce(F.col("n_hits"), F.lit(0)) * F.col("uses")
     return rows.groupBy("keyword").agg(
         F.sum(tok).cast("bigint").alias("tokens"),
         F.sum(hit).cast("bigint").alias("hits"),
         (F.sum(hit) / F.nullif(F.sum(tok), F.lit(0))).alias("coverage"),
-        F.count(F.when(hit == 0, 1)).alias("texts_without_hit"),
+        F.sum(F.when(hit == 0, F.col("uses")).otherwise(0)).alias("texts_without_hit"),
     )
 
 
@@ -254,8 +260,8 @@ def emoticon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     used = _text_tokens(scored.select(F.col("full_text").alias("text"))).join(
         emoticons, "low"
     ).select("text", "emoticon").distinct()
-    return scored.join(used, scored["full_text"] == used["text"]).groupBy("keyword", "emoticon").agg(
-        F.count(F.lit(1)).alias("tweets")
+    return _text_uses(scored, F.col("keyword")).join(used, "text").groupBy("keyword", "emoticon").agg(
+        F.sum("uses").alias("tweets")
     )
 
 
@@ -267,10 +273,8 @@ def frequent_terms_by_polarity(spark: SparkSession, data_dir: str, k: int = 20)
     terms = _text_tokens(scored.select(F.col("full_text").alias("text"))).join(
         mods, "low", "left_anti"
     ).select("text", F.col("low").alias("term")).distinct()
-    rows = scored.select("full_text", polarity(F.col("compound_score")).alias("polarity"))
-    counts = rows.join(terms, rows["full_text"] == terms["text"]).groupBy("polarity", "term").agg(
-        F.count(F.lit(1)).alias("tweets")
-    )
+    uses = _text_uses(scored, polarity(F.col("compound_score")).alias("polarity"))
+    counts = uses.join(terms, "text").groupBy("polarity", "term").agg(F.sum("uses").alias("tweets"))
     return report.top_k(counts, ["polarity"], [F.col("tweets").desc(), F.col("term").asc()], k,
                         columns=["term", "tweets"])
 
@@ -307,7 +311,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100,
     )
     counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("term")).limit(k)
-    total = toks.agg(F.count(F.lit(1)).alias("total"))
+    total = counts.agg(F.sum("n").alias("total"))
     return top.withColumn("__k", F.lit(1)).join(
         total.withColumn("__k", F.lit(1)), "__k"
     ).where(F.col("n") >= F.col("total") * min_share).select(

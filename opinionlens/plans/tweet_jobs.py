@@ -39,20 +39,21 @@ REPORT_COLUMNS = ("tweet_id", "full_text", "user", "retweet_count", "favorite_co
                   "compound_score")
 
 
-_WORDS: dict[tuple[str, str], Words] = {}
+_WORDS: dict[tuple[str, str], tuple[list, Words]] = {}
 
 
 def words(spark: SparkSession, data_dir: str) -> Words:
     """The word table from the folder's lexicon and modifiers.
 
-    The table is small and fixed for a folder, so it is validated, built and
-    cached once per application and folder, not once per job."""
+    The table is small, so it is validated, built and cached once per application and
+    folder, and again when the files of either table have changed."""
+    lexicon, modifiers = tables.lexicon(spark, data_dir), tables.modifiers(spark, data_dir)
+    changed = [t.agg(F.max("_metadata.file_modification_time")).first()[0] for t in (lexicon, modifiers)]
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _WORDS:
-        _WORDS[key] = Words.from_tables(
-            tables.lexicon(spark, data_dir), tables.modifiers(spark, data_dir)
-        )
-    return _WORDS[key]
+    known = _WORDS.get(key)
+    if known is None or known[0] != changed:
+        _WORDS[key] = known = (changed, Words.from_tables(lexicon, modifiers))
+    return known[1]
 
 
 def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:

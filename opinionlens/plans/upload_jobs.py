@@ -222,7 +222,7 @@ def upload_keyword_report(spark: SparkSession, data_dir: str, store_dir: str | N
     """For every upload: route it, append its raw rows and its text items, keep
     the items containing its keyword, score them, and store each keyword's latest
     upload in the dataset score store (apart from tweet scores)."""
-    # The routed uploads and their parsed text feed eight writes; persisting them
+    # The parsed uploads and their text items feed several writes; persisting them
     # (memory, spilling to disk) parses each file once.
     routed = _routed(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     root = store_dir or new_store_dir(spark, "upload_report")
@@ -236,7 +236,10 @@ def upload_keyword_report(spark: SparkSession, data_dir: str, store_dir: str | N
     kept = items.drop("format").join(kw, "upload_id").where(
         (F.col("keyword") != "") & F.col("text").contains(F.col("keyword"))
     )
-    scored = attach_scores(kept, words(spark, data_dir), "text").persist(StorageLevel.MEMORY_AND_DISK)
+    attach_scores(kept, words(spark, data_dir), "text").write.mode("append").parquet(root + "/scored/items")
+    scored = spark.read.parquet(root + "/scored/items")
+    items.unpersist()
+    routed.unpersist()
     # The dataset store keeps, per keyword, the rows of the latest upload that
     # found it; other keywords' partitions are left alone.
     latest = scored.groupBy("keyword").agg(
@@ -248,8 +251,7 @@ def upload_keyword_report(spark: SparkSession, data_dir: str, store_dir: str | N
     )
     for name, part in upload_report(scored).items():
         part.write.mode("append").parquet(f"{root}/report/{name}")
-    out = scored.select("upload_id", "keyword", "item_no", "text", *SCORE_COLUMNS)
-    return out
+    return scored.select("upload_id", "keyword", "item_no", "text", *SCORE_COLUMNS)
 
 
 def upload_report(scored: DataFrame) -> dict[str, DataFrame]:
@@ -308,7 +310,7 @@ def upload_raw_append(spark: SparkSession, data_dir: str, store_dir: str | None
 def upload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contents uploaded more than once: first upload, copies, file names."""
     u = tables.uploads(spark, data_dir)
-    return u.groupBy("content").agg(
+    return u.groupBy(F.sha2("content", 256)).agg(
         F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id"),
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_set("file_name")).alias("file_names"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinionlens.operators import report, tweets
+from opinionlens.operators.matching import match_counts
 from opinionlens.operators.scoring import Words, attach_scores, score_texts
 from opinionlens.plans import stores
 from opinionlens.sources.tables import TWEET_ARCHIVE
@@ -169,3 +170,14 @@ def test_custom_scorer_runs_once_per_text_and_keeps_rows(spark):
     got = {r.id: (r.compound_score, r.positive_score) for r in
            attach_custom_scores(df, "text", by_length).collect()}
     assert got == {1: (0.2, 2.0), 2: (0.2, 2.0), 3: (None, None), 4: (0.4, 4.0)}
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text("aAbBéÉß😀. ", max_size=9)), max_size=12),
+       st.lists(st.text("aAbBéÉß😀. ", max_size=5), max_size=6))
+def test_keyword_matches_equal_brute_force(spark, texts, keywords):
+    found = match_counts(spark.createDataFrame([(t,) for t in texts + texts[:2]], "text string"),
+                         spark.createDataFrame([(k,) for k in [*keywords, *keywords[:1], None]], "keyword string"))
+    distinct = {t for t in texts if t is not None}
+    assert {tuple(r) for r in found.collect()} == {
+        (k, sum(k in t for t in distinct), sum(k.lower() in t.lower() for t in distinct)) for k in keywords}
