@@ -268,13 +268,8 @@ def _scores_from_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def score_texts(texts: DataFrame, words: Words, text_col: str = "text") -> DataFrame:
-    """Scores of every distinct non-NULL value of ``text_col``.
-
-    Returns ``text, compound_score, positive_score, negative_score``; texts with
-    no lexicon hit (including empty text) score 0 on all three.
-    """
-    distinct = distinct_texts(texts, text_col)
+def _nonzero_scores(distinct: DataFrame, words: Words) -> DataFrame:
+    """``text`` and its scores, for texts with a lexicon hit or a contrast word."""
     rows = _lookup_self(_token_rows(distinct), words, "inner").where(
         F.col("lex").isNotNull() | F.array_contains("kinds", "contrast")
     )
@@ -291,8 +286,17 @@ def score_texts(texts: DataFrame, words: Words, text_col: str = "text") -> DataF
         .groupBy("text", "n_tokens", "n_bang", "n_question")
         .agg(F.array_sort(F.collect_list("hit")).alias("hits"))
     )
-    scored = _scores_from_hits(hits)
-    return distinct.join(scored, "text", "left").select(
+    return _scores_from_hits(hits)
+
+
+def score_texts(texts: DataFrame, words: Words, text_col: str = "text") -> DataFrame:
+    """Scores of every distinct non-NULL value of ``text_col``.
+
+    Returns ``text, compound_score, positive_score, negative_score``; texts with
+    no lexicon hit (including empty text) score 0 on all three.
+    """
+    distinct = distinct_texts(texts, text_col)
+    return distinct.join(_nonzero_scores(distinct, words), "text", "left").select(
         "text", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SCORE_COLUMNS]
     )
 
@@ -326,10 +330,11 @@ def attach_scores(
     """Add the three scores of ``text_col`` to every row of ``df``, keeping all
     rows and columns. Each distinct text is scored once; NULL text gets NULL
     scores. ``prefix`` is put before the score column names."""
-    scores = score_texts(df, words, text_col).select(
-        "text", *[F.col(c).alias(prefix + c) for c in SCORE_COLUMNS]
-    )
-    return _join_on_text(df, scores, text_col)
+    names = [prefix + c for c in SCORE_COLUMNS]
+    scores = _nonzero_scores(distinct_texts(df, text_col), words).toDF("text", *names)
+    return _join_on_text(df, scores, text_col).withColumns({
+        c: F.when(F.col(text_col).isNotNull(), F.coalesce(F.col(c), F.lit(0.0))) for c in names
+    })
 
 
 def polarity(score: Column) -> Column:
