@@ -127,23 +127,39 @@ def pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, features=None) -> Iterator[tuple]:
-    """Yield ``(first_row, hashes, bounds, extra)`` for slices of the texts.
+def text_parts(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Yield ``(first_row, parts)`` for slices of the texts, a part being bytes and offsets.
 
-    ``hashes`` holds one 64-bit hash per word in text order, A-Z read as a-z;
-    ``bounds`` the index of each row's first word (rows + 1 entries).
-    ``features(hasher, data, starts, ends)`` may return one more value per word.
+    Several parts are the pieces of one long text.
     """
     data, offsets = flat_bytes(texts)
     for first, end in row_slices(offsets):
         part, local = data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         if end == first + 1 and len(part) > PIECE_BYTES:
-            found = [_hash_words(part[a:b], np.array([0, b - a]), separators, features) for a, b in pieces(part)]
-            hashes = np.concatenate([f[0] for f in found])
-            extra = np.concatenate([f[2] for f in found]) if features else None
-            yield first, hashes, np.array([0, len(hashes)]), extra
+            yield first, [(part[a:b], np.array([0, b - a])) for a, b in pieces(part)]
         else:
-            yield first, *_hash_words(part, local, separators, features)
+            yield first, [(part, local)]
+
+
+def joined(found: list[tuple]) -> tuple:
+    """One ``(hashes, bounds, extra)`` from those of a slice's parts."""
+    if len(found) == 1:
+        return found[0]
+    hashes = np.concatenate([f[0] for f in found])
+    extra = None if found[0][2] is None else np.concatenate([f[2] for f in found])
+    return hashes, np.array([0, len(hashes)]), extra
+
+
+def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, features=None) -> Iterator[tuple]:
+    """Yield ``(first_row, hashes, bounds, extra)`` for slices of the texts.
+
+    ``hashes`` holds one 64-bit hash per word in text order, A-Z read as a-z;
+    ``bounds`` the index of each row's first word (rows + 1 entries).
+    ``features(hasher, data, starts, ends)`` may return one more value per word.
+    """
+    for first, parts in text_parts(texts):
+        found = [_hash_words(*part, separators, features) for part in parts]
+        yield first, *joined(found)
 
 
 def _hash_words(data, offsets, separators, features):

@@ -1,7 +1,7 @@
 """Find toxic passages as maximum-scoring segments over token log-odds.
 
-Tokens are words cut to their first letters, so that inflected forms share evidence.
-Each has the log-odds of toxic against clean labelled documents, drawn towards its
+Tokens are whole words, and words cut to their first letters, so that inflected forms
+share evidence. Scripts without spaces give runs of characters instead. Each token has the log-odds of toxic against clean labelled documents, drawn towards its
 frequency in the whole corpus by a Dirichlet prior. One pass over a text finds all
 maximal segments; extreme-value statistics turn segment scores into a document's
 probability.
@@ -9,7 +9,9 @@ probability.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,16 @@ from pyspark.sql import functions as F
 from opinionlens.llm import textscan
 from opinionlens.llm.tables import saved
 
-#: Each word gives one token for each of these lengths in bytes.
-STEM_BYTES = (5,)
+#: A word gives itself and its first so many characters as tokens.
+STEM = 5
+#: In scripts without spaces, each character begins one token of each of these lengths.
+RUNS = (2, 3)
+#: Code points of those scripts: Thai to Tibetan, Burmese, Khmer, kana and ideographs. Korean
+#: is among them because particles are written onto its words.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1100, 0x11FF), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF),
+            (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3040, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF),
+            (0xAA60, 0xAA7F), (0xAC00, 0xD7FF), (0xF900, 0xFAFF), (0xFF66, 0xFFDC), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
+GAP, WORD, SINGLE = 0, 1, 2
 #: Tokens are counted in a table of this fixed size, by hash.
 TOKENS, PARTS = 1 << 18, 64
 #: Place in that table of the number of documents.
@@ -41,14 +51,67 @@ SCORE_SCHEMA = ("doc_id long, strength double, "
                 "passages array<struct<first_word: int, last_word: int, score: double>>")
 
 
-def _stems(hasher: textscan.SpanHasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    hashes = np.stack([hasher(starts, np.minimum(ends, starts + n)) + np.uint64(n) for n in STEM_BYTES], axis=1)
-    return (hashes % np.uint64(TOKENS - 1)).astype(np.int64) + 1
+@cache
+def _kind_of_code() -> np.ndarray:
+    """For each code point: between words, part of a word, or a token's beginning by itself."""
+    kinds = np.full(0x200000, WORD, dtype=np.uint8)
+    for code in range(0x20000):
+        group = unicodedata.category(chr(code))
+        if group[0] in "PZ" or group in ("Cc", "Sm", "Sc", "Sk"):
+            kinds[code] = GAP
+        elif group == "So":
+            kinds[code] = SINGLE
+    kinds[:128] = np.where(textscan.PUNCTUATION[:128], GAP, WORD)
+    for first, last in UNSPACED:
+        kinds[first : last + 1][kinds[first : last + 1] == WORD] = SINGLE
+    return kinds
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte belongs to."""
+    kinds = _kind_of_code()[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    first = data[leads]
+    sizes = 2 + (first >= 0xE0).astype(np.int64) + (first >= 0xF0)
+    codes = first & (0x7F >> sizes)
+    for k in range(1, 4):
+        at = leads[sizes > k]
+        codes[sizes > k] = codes[sizes > k] << 6 | data[np.minimum(at + k, len(data) - 1)] & 0x3F
+    found = _kind_of_code()[codes]
+    kinds[data >= 0x80] = WORD
+    for k in range(4):
+        at = leads[sizes > k] + k
+        kinds[at[at < len(data)]] = found[sizes > k][at < len(data)]
+    return kinds
+
+
+def _hash_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, None]:
+    """Two tokens for each word or single character, and the index of each text's first."""
+    if not len(data):
+        return np.zeros((0, 2), np.uint64), np.zeros(len(offsets), np.int64), None
+    kinds, begins = _kinds(data), (data & 0xC0) != 0x80
+    edge = np.ones(len(data) + 1, dtype=bool)
+    edge[1:-1] = kinds[1:] != kinds[:-1]
+    edge[offsets] = True
+    starts = np.flatnonzero((kinds == SINGLE) & begins | (kinds > GAP) & edge[:-1])
+    edges = np.flatnonzero(edge)
+    ends = edges[np.searchsorted(edges, starts, side="right")]
+    characters = np.append(np.flatnonzero(begins), len(data))
+    at, single = np.searchsorted(characters, starts), kinds[starts] == SINGLE
+
+    def after(n: np.ndarray | int) -> np.ndarray:
+        return np.minimum(ends, characters[np.minimum(at + n, len(characters) - 1)])
+
+    hasher = textscan.SpanHasher(data, fold_case=True)
+    tokens = np.stack([hasher(starts, np.where(single, after(RUNS[0]), ends)),
+                       hasher(starts, after(np.where(single, RUNS[1], STEM))) + np.uint64(1)], axis=1)
+    return tokens, np.searchsorted(starts, offsets), None
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for first, _, bounds, tokens in textscan.words(texts, textscan.PUNCTUATION, _stems):
-        yield first, tokens, bounds
+    for first, parts in textscan.text_parts(texts):
+        tokens, bounds, _ = textscan.joined([_hash_tokens(*part) for part in parts])
+        yield first, (tokens % np.uint64(TOKENS - 1)).astype(np.int64) + 1, bounds
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,12 +196,17 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end - 1, high - low) for low, high, start, end, _ in found]
 
 
+def _telling(scores: np.ndarray) -> np.ndarray:
+    """Of each word's log-odds, those further from zero: its own where it is well known, else its stem's."""
+    return np.where(np.abs(scores[:, 0]) >= np.abs(scores[:, 1]), scores[:, 0], scores[:, 1])
+
+
 def _score(batches: Iterator[pa.RecordBatch], scores: np.ndarray, decay: float) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())]))
     for batch in batches:
         strength, passages = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
         for first, tokens, bounds in _tokens(batch.column(1)):
-            values = scores[tokens].max(axis=1)  # a word counts by its most telling stem
+            values = _telling(scores[tokens]) - DRIFT
             # The best of a clean text's n tokens reaches decay * score of about log(n) by chance.
             chance = np.log(np.maximum(np.diff(bounds), SHORT))
             strength[first : first + len(chance)] = -chance
@@ -185,9 +253,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     if not (counts[0].any() and counts[1].any()):
         return rows.select("doc_id", F.lit(0.0).alias("score"),
                            F.lit(None).cast(SCORE_SCHEMA.split("passages ")[1]).alias("passages"))
-    scores = log_odds(*counts) - DRIFT
+    scores = log_odds(*counts)
     usual = np.delete(counts[2], DOCUMENTS)
-    decay = _decay(np.delete(scores, DOCUMENTS), usual / usual.sum())
+    decay = _decay(np.delete(scores, DOCUMENTS) - DRIFT, usual / usual.sum())
     measured = (rows.join(chosen.where(fitted), "doc_id").select("doc_id", "text")
                 .mapInArrow(lambda b: _score(b, scores, decay), SCORE_SCHEMA)
                 .join(chosen, "doc_id").select("strength", "label").toPandas())

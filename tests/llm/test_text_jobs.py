@@ -128,6 +128,27 @@ def test_toxic_documents_are_told_from_clean_ones(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_passages_are_found_in_scripts_without_spaces(spark):
+    # Texts made up for the test: random characters, in every fourth text a fixed insult.
+    signs = list("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏")
+    def text(i: int) -> str:
+        drawn = "".join(np.random.default_rng(i).choice(signs, 120))
+        return drawn[:60] + ("笨蛋傻瓜" if i % 4 == 0 else "") + drawn[60:]
+    docs = spark.createDataFrame([(i, text(i)) for i in range(800)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert np.mean([(found[i] >= 0.5) == (i % 4 == 0) for i in range(600, 800)]) > 0.95
+
+
+def test_words_with_the_same_beginning_are_told_apart(spark):
+    # Texts made up for the test: "grubbs" stands for an insult, "grubbery" for a harmless word.
+    rows = [(i, prose(i, 80) + (" grubbs" if i % 4 == 0 else " grubbery")) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert np.mean([(found[i] >= 0.5) == (i % 4 == 0) for i in range(600, 800)]) > 0.95
+
+
 def test_leaks_are_found_with_values_replaced_consistently(spark):
     item = "A train leaves at 40 km from town and 40 minutes later another train covers 90 km before both trains meet"
     changed = item.replace("40", "55").replace("90", "70")
