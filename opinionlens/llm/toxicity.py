@@ -31,9 +31,7 @@ UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1100, 0x11FF), (0x1780, 0x17F
             (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3040, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF),
             (0xAA60, 0xAA7F), (0xAC00, 0xD7FF), (0xF900, 0xFAFF), (0xFF66, 0xFFDC), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
 GAP, WORD, SINGLE = 0, 1, 2
-#: Tokens are counted in a table of this fixed size, by hash.
-TOKENS, PARTS = 1 << 18, 64
-#: Place in that table of the number of documents.
+#: Place among the counts of the number of documents.
 DOCUMENTS = 0
 #: Most labelled rows that a model is fitted on, chosen by hash.
 LABELLED_ROWS = 60_000
@@ -47,6 +45,7 @@ DRIFT = 0.7
 SURE = 12.0
 #: Texts with fewer words are judged like texts of this many.
 SHORT = 100
+KINDS = ("toxic", "clean", "everywhere")
 SCORE_SCHEMA = ("doc_id long, strength double, "
                 "passages array<struct<first_word: int, last_word: int, score: double>>")
 
@@ -111,51 +110,38 @@ def _hash_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for first, parts in textscan.text_parts(texts):
         tokens, bounds, _ = textscan.joined([_hash_tokens(*part) for part in parts])
-        yield first, (tokens % np.uint64(TOKENS - 1)).astype(np.int64) + 1, bounds
+        yield first, tokens.view(np.int64), bounds
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((3, TOKENS), dtype=np.int64)  # toxic, clean, all
+    """Numbers of toxic, clean and all documents with each token; a null token stands for any document."""
     for batch in batches:
         label = np.nan_to_num(batch.column(1).to_numpy(zero_copy_only=False).astype(float), nan=-1)
         for first, tokens, bounds in _tokens(batch.column(0)):
             n = len(bounds) - 1
-            once = np.unique(np.repeat(np.arange(n), np.diff(bounds))[:, None] * TOKENS + tokens)
-            rows, own = once // TOKENS, once % TOKENS
+            coded = pa.array(tokens.ravel()).dictionary_encode()
+            size = max(1, len(coded.dictionary))
+            rows = np.repeat(np.arange(n), np.diff(bounds) * tokens.shape[1])
+            rows, own = np.divmod(np.unique(rows * size + coded.indices.to_numpy()), size)
             labels = label[first : first + n]
-            for row, used in enumerate((labels == 1, labels == 0, np.ones(n, dtype=bool))):
-                counts[row] += np.bincount(own[used[rows]], minlength=TOKENS)
-                counts[row, DOCUMENTS] += used.sum()
-    yield from _parts(dict(enumerate(np.split(counts, PARTS, axis=1))))
-
-
-def _parts(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    if counts:
-        yield pa.RecordBatch.from_pydict({"part": pa.array(list(counts), pa.int32()),
-                                          "counts": pa.array([c.tobytes() for c in counts.values()], pa.binary())})
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = np.frombuffer(counts.as_buffer(), np.int64).reshape(3, -1)
-            sums[part] = sums[part] + own if part in sums else own
-    yield from _parts(sums)
+            counts = [np.append(np.bincount(own[used[rows]], minlength=len(coded.dictionary)), used.sum())
+                      for used in (labels == 1, labels == 0, np.ones(n, dtype=bool))]
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.int64())]),
+                                              *(pa.array(c, pa.int64()) for c in counts)], names=["token", *KINDS])
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
     """Log-odds of each token from the numbers of documents holding it.
 
-    The prior expects the token's share of all documents in both kinds. Counts above
-    that are first lowered by a standard error, so that chance meetings of rare
-    tokens and toxic documents carry no weight.
+    The prior expects the token's share of all documents in both kinds. Counts are
+    first moved towards that by a standard error, so that chance meetings of rare
+    tokens and labelled documents carry no weight.
     """
     expected = (everywhere + 0.1) / (everywhere[DOCUMENTS] + 1)
 
     def share(counts: np.ndarray) -> np.ndarray:
         usual = expected * counts[DOCUMENTS]
-        sure = np.where(counts > usual, np.maximum(counts - np.sqrt(counts), np.minimum(counts, usual)), counts)
+        sure = np.where(counts > usual, np.maximum(counts - np.sqrt(counts), usual), np.minimum(counts + np.sqrt(usual), usual))
         return (sure + PRIOR_DOCUMENTS * expected) / (counts[DOCUMENTS] + PRIOR_DOCUMENTS)
 
     return np.log(share(toxic)) - np.log(share(clean))
@@ -201,12 +187,14 @@ def _telling(scores: np.ndarray) -> np.ndarray:
     return np.where(np.abs(scores[:, 0]) >= np.abs(scores[:, 1]), scores[:, 0], scores[:, 1])
 
 
-def _score(batches: Iterator[pa.RecordBatch], scores: np.ndarray, decay: float) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], known: np.ndarray, scores: np.ndarray, decay: float) -> Iterator[pa.RecordBatch]:
+    """Score texts by the log-odds of the sorted ``known`` tokens; others have none."""
     kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())]))
     for batch in batches:
         strength, passages = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
         for first, tokens, bounds in _tokens(batch.column(1)):
-            values = _telling(scores[tokens]) - DRIFT
+            at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+            values = _telling(np.where(known[at] == tokens, scores[at], 0.0)) - DRIFT
             # The best of a clean text's n tokens reaches decay * score of about log(n) by chance.
             chance = np.log(np.maximum(np.diff(bounds), SHORT))
             strength[first : first + len(chance)] = -chance
@@ -244,23 +232,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
     chosen = F.broadcast(saved(chosen.dropDuplicates(["doc_id"]), "toxicity_labels"))  # bounded by LABELLED_ROWS
     fitted = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATION)) == 0
-    counted = rows.join(chosen.where(~fitted), "doc_id", "left").select("text", "label").mapInArrow(_count, "part int, counts binary")
-    sums = counted.repartition(PARTS, "part").mapInArrow(_add, "part int, counts binary").collect()
-    counts = np.zeros((3, TOKENS))
-    for part, own in sums:
-        width = TOKENS // PARTS
-        counts[:, part * width : (part + 1) * width] = np.frombuffer(own, np.int64).reshape(3, -1)
-    if not (counts[0].any() and counts[1].any()):
+    counted = (rows.join(chosen.where(~fitted), "doc_id", "left").select("text", "label")
+               .mapInArrow(_count, "token long, toxic long, clean long, everywhere long")
+               .groupBy("token").agg(*(F.sum(kind).alias(kind) for kind in KINDS)))
+    # Only tokens of labelled documents have evidence, so LABELLED_ROWS bounds what is collected.
+    table = counted.where("token is null or toxic + clean > 0").toArrow().sort_by("token")
+    table = pa.concat_tables([table.slice(max(0, len(table) - 1)), table.slice(0, max(0, len(table) - 1))])  # documents first
+    counts = np.stack([table[kind].to_numpy().astype(float) for kind in KINDS])
+    known = table["token"].slice(1).to_numpy()
+    if not (len(known) and counts[0].any() and counts[1].any()):
         return rows.select("doc_id", F.lit(0.0).alias("score"),
                            F.lit(None).cast(SCORE_SCHEMA.split("passages ")[1]).alias("passages"))
-    scores = log_odds(*counts)
-    usual = np.delete(counts[2], DOCUMENTS)
-    decay = _decay(np.delete(scores, DOCUMENTS) - DRIFT, usual / usual.sum())
+    scores, usual = (np.delete(values, DOCUMENTS) for values in (log_odds(*counts), counts[2]))
+    decay = _decay(scores - DRIFT, usual / usual.sum())
     measured = (rows.join(chosen.where(fitted), "doc_id").select("doc_id", "text")
-                .mapInArrow(lambda b: _score(b, scores, decay), SCORE_SCHEMA)
+                .mapInArrow(lambda b: _score(b, known, scores, decay), SCORE_SCHEMA)
                 .join(chosen, "doc_id").select("strength", "label").toPandas())
     base, slope = _logistic(measured["strength"].clip(upper=SURE).to_numpy(), measured["label"].to_numpy(dtype=float))
-    found = rows.mapInArrow(lambda b: _score(b, scores, decay), SCORE_SCHEMA)
+    found = rows.mapInArrow(lambda b: _score(b, known, scores, decay), SCORE_SCHEMA)
     return found.select("doc_id", (1 / (1 + F.exp(-(F.lit(base) + F.lit(slope) * F.least("strength", F.lit(SURE)))))).alias("score"),
                         "passages")
 

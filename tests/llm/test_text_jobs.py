@@ -149,6 +149,16 @@ def test_words_with_the_same_beginning_are_told_apart(spark):
     assert np.mean([(found[i] >= 0.5) == (i % 4 == 0) for i in range(600, 800)]) > 0.95
 
 
+def test_rare_words_do_not_take_over_toxic_scores(spark):
+    # Texts made up for the test: each has 500 random words of its own, every fourth two insults.
+    letters = np.random.default_rng(0).integers(97, 123, (800, 500, 8), dtype=np.uint8)
+    rows = [(i, " ".join(bytes(w).decode() for w in own) + (" vilest grubby" if i % 4 == 0 else "")) for i, own in enumerate(letters)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert np.mean([(found[i] >= 0.5) == (i % 4 == 0) for i in range(600, 800)]) > 0.95
+
+
 def test_leaks_are_found_with_values_replaced_consistently(spark):
     item = "A train leaves at 40 km from town and 40 minutes later another train covers 90 km before both trains meet"
     changed = item.replace("40", "55").replace("90", "70")
