@@ -7,7 +7,7 @@ differ, they must do so consistently, each value always replaced by the same oth
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from opinionlens.llm import textscan
 
 WINDOW = 8
-#: Windows with more placeholders than this say too little and count only word for word.
-MOST_SLOTS = 4
+#: Windows with fewer words that are no placeholders say too little and count only word for word.
+PLAIN_WORDS = 4
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.4
 #: Documents' windows are looked up in a bit table of this fixed size before the join.
@@ -30,7 +30,7 @@ UNITS = (
     "weeks month months year years cent cents dollar dollars euro euros usd eur percent degree degrees"
 ).split()
 NUMBER, NAME, UNIT = 1, 2, 3
-WINDOW_SCHEMA = "id long, at int, window long, slots array<long>, n_windows int"
+WINDOW_SCHEMA = "id long, at int, window long, slots array<long>, n_windows int, n_words int"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -47,8 +47,19 @@ def _kinds(hasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return np.where((first >= 48) & (first <= 57), NUMBER, np.where(name, NAME, 0)).astype(np.int8)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Windows of each text, word for word and as templates where they differ."""
+def _spans(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the hashes of those runs of words."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * textscan.powers(textscan.BASE, len(hashes)), dtype=np.uint64)])
+    back = textscan.powers(textscan.BASE_INVERSE, len(hashes) + 1)
+    return lambda starts, ends: textscan.mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, short: list[int]) -> Iterator[pa.RecordBatch]:
+    """Windows of each text, word for word and as templates where they differ.
+
+    Without ``wanted`` the texts are items: one shorter than a window is one window.
+    Otherwise they are documents, which also give windows of the ``short`` lengths.
+    """
     units = _unit_hashes()
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -60,34 +71,38 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> It
             after_number[begins] = False
             at = np.flatnonzero(after_number)
             kinds[at[np.isin(hashes[at], units)]] = UNIT
-            template = np.where(kinds > 0, kinds.astype(np.uint64), hashes)
-
-            plain, rows = textscan.shingles(hashes, bounds, WINDOW)
-            general, _ = textscan.shingles(template, bounds, WINDOW)
-            n_windows = np.bincount(rows, minlength=len(bounds) - 1)
-            order = np.argsort(rows, kind="stable")
-            places = np.empty(len(rows), dtype=np.int64)
-            places[order] = np.arange(len(rows)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
-            start = bounds[rows] + places
-            end = np.minimum(start + WINDOW, bounds[rows + 1])
+            word_for_word, template = _spans(hashes), _spans(np.where(kinds > 0, kinds.astype(np.uint64), hashes))
+
+            rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            text_begin, text_end = bounds[rows], bounds[rows + 1]
             slots = np.concatenate([[0], np.cumsum(kinds > 0)])
-            n_slots = slots[end] - slots[start]
-            for windows, use in ((plain, np.ones(len(plain), dtype=bool)), (general, (n_slots > 0) & (n_slots <= MOST_SLOTS))):
-                if wanted is not None:
-                    bit = windows % np.uint64(FILTER_BITS)
-                    use &= (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                keep = np.flatnonzero(use)
-                if windows is general:
+            plain = np.append(np.flatnonzero(kinds == 0), np.full(PLAIN_WORDS, len(kinds)))  # places of plain words
+            start = np.arange(len(kinds))
+            enough = plain[start - slots[:-1] + PLAIN_WORDS - 1] + 1  # end of the shortest run with enough of them
+            for width in [WINDOW, *short]:
+                size = np.minimum(width, text_end - text_begin) if wanted is None else width
+                end = start + size
+                fits = end <= text_end
+                wide = end
+                general = fits & (enough <= wide) & (wide <= text_end)
+                n_windows = np.bincount(rows[fits], minlength=len(bounds) - 1)
+                general &= slots[np.minimum(wide, len(kinds))] > slots[:-1]
+                for is_template, use, ends, span in ((False, fits, end, word_for_word), (True, general, wide, template)):
+                    keep = np.flatnonzero(use)
+                    windows = span(keep, ends[keep])
+                    if wanted is not None:
+                        bit = windows % np.uint64(FILTER_BITS)
+                        known = (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                        keep, windows = keep[known], windows[known]
                     value = hashes.view(np.int64)
-                    filled = [value[a:b][kinds[a:b] > 0] for a, b in zip(start[keep], end[keep])]
-                else:
-                    filled = [None] * len(keep)
-                for part in range(0, len(keep), 50_000):
-                    k = keep[part : part + 50_000]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(ids[first + rows[k]], pa.int64()), pa.array(places[k], pa.int32()),
-                        pa.array(windows[k].view(np.int64)), pa.array(filled[part : part + 50_000], pa.list_(pa.int64())),
-                        pa.array(n_windows[rows[k]], pa.int32())], names=["id", "at", "window", "slots", "n_windows"])
+                    for part in range(0, len(keep), 50_000):
+                        k = keep[part : part + 50_000]
+                        filled = [value[a:b][kinds[a:b] > 0] if is_template else None for a, b in zip(k, ends[k])]
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(ids[first + rows[k]], pa.int64()), pa.array(k - text_begin[k], pa.int32()),
+                            pa.array(windows[part : part + 50_000].view(np.int64)), pa.array(filled, pa.list_(pa.int64())),
+                            pa.array(n_windows[rows[k]], pa.int32()), pa.array((text_end - text_begin)[k], pa.int32())],
+                            names=["id", "at", "window", "slots", "n_windows", "n_words"])
 
 
 def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,18 +119,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Returns the document's id, the item's id, ``coverage`` and ``altered``, whether
     some windows match only as templates. Null, empty and wordless texts match
-    nothing; a text shorter than one window is one window. Rows with a null id are
-    left out. Repeated rows count once; other columns are ignored.
+    nothing; an item shorter than one window is looked for as a whole. Rows with a null
+    id are left out. Repeated rows count once; other columns are ignored.
     """
     def texts(df: DataFrame, key: str) -> DataFrame:
         return df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    items = texts(benchmark, item_col).mapInArrow(lambda b: _windows(b, None), WINDOW_SCHEMA)
+    items = texts(benchmark, item_col).mapInArrow(lambda b: _windows(b, None, []), WINDOW_SCHEMA)
     parts = items.select("window").mapInArrow(_bits, "bits binary").toLocalIterator()
     wanted = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for (part,) in parts:
         wanted |= np.frombuffer(part, np.uint8)
-    found = texts(docs, id_col).mapInArrow(lambda b: _windows(b, wanted), WINDOW_SCHEMA)
+    short = [n for (n,) in items.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
+    found = texts(docs, id_col).mapInArrow(lambda b: _windows(b, wanted, short), WINDOW_SCHEMA)
 
     met = (found.select("id", F.col("at").alias("doc_at"), "window", F.col("slots").alias("doc_slots"))
            .join(items.select(F.col("id").alias("item"), "at", "window", "slots", "n_windows"), "window"))

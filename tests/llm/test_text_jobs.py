@@ -169,6 +169,13 @@ def test_leaks_are_found_with_values_replaced_consistently(spark):
     assert {(r.doc_id, r.item_id, r.altered) for r in found.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name three primes")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{prose(1, 30)}. What is the capital of France? {prose(2, 30)}"), (2, "name three primes"),
+                                  (3, prose(3, 60)), (4, "what is the capital")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (2, 2)}
+
+
 def test_mixing_keeps_all_documents_and_meets_the_limit(spark):
     rows = [(i, "one two three four", "large" if i < 900 else None if i < 950 else "small", i) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_pass int")
