@@ -1,6 +1,6 @@
 """Find benchmark items in documents, also with numbers, names and units replaced.
 
-Texts become templates: numbers, names and units turn into typed placeholders.
+Texts become templates: numbers, capitalised words and units turn into typed placeholders.
 Windows of templates meet in a hash join. Where the words behind the placeholders
 differ, they must do so consistently, each value always replaced by the same other.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from opinionlens.llm import textscan
 
 WINDOW = 8
-#: Windows with fewer words that are no placeholders say too little and count only word for word.
+#: Templates' windows grow until they hold so many words that are no placeholders.
 PLAIN_WORDS = 4
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.4
@@ -38,12 +38,13 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _kinds(hasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Number and name marks: words beginning with a digit, and capitalised words
-    within a sentence."""
+    """Number and name marks: words beginning with a digit, and capitalised words.
+
+    A sentence's first word counts as a name too: whether it is one cannot depend on
+    the text around it, or an item would look different inside a document.
+    """
     first = data[starts]
-    before, gap = data[np.maximum(starts - 2, 0)], data[np.maximum(starts - 1, 0)]
-    inside = (starts > 1) & (gap == 32) & ((before == 44) | ~textscan.PUNCTUATION[before])
-    name = (first >= 65) & (first <= 90) & inside
+    name = (first >= 65) & (first <= 90)
     return np.where((first >= 48) & (first <= 57), NUMBER, np.where(name, NAME, 0)).astype(np.int8)
 
 
@@ -57,7 +58,8 @@ def _spans(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, short: list[int]) -> Iterator[pa.RecordBatch]:
     """Windows of each text, word for word and as templates where they differ.
 
-    Without ``wanted`` the texts are items: one shorter than a window is one window.
+    Without ``wanted`` the texts are items: one shorter than a window is one window,
+    and places whose template has too few plain words are left out if others remain.
     Otherwise they are documents, which also give windows of the ``short`` lengths.
     """
     units = _unit_hashes()
@@ -65,7 +67,6 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, short
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, hashes, bounds, kinds in textscan.words(batch.column(1), textscan.PUNCTUATION, _kinds):
             begins = bounds[:-1][np.diff(bounds) > 0]
-            kinds[begins[kinds[begins] == NAME]] = 0
             after_number = np.zeros(len(kinds), dtype=bool)
             after_number[1:] = kinds[:-1] == NUMBER
             after_number[begins] = False
@@ -83,8 +84,11 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, short
                 size = np.minimum(width, text_end - text_begin) if wanted is None else width
                 end = start + size
                 fits = end <= text_end
-                wide = end
+                wide = np.where(size == WINDOW, np.maximum(end, enough), end)
                 general = fits & (enough <= wide) & (wide <= text_end)
+                if wanted is None:
+                    some = np.bincount(rows[general], minlength=len(bounds) - 1) > 0
+                    fits &= general | ~some[rows]
                 n_windows = np.bincount(rows[fits], minlength=len(bounds) - 1)
                 general &= slots[np.minimum(wide, len(kinds))] > slots[:-1]
                 for is_template, use, ends, span in ((False, fits, end, word_for_word), (True, general, wide, template)):
@@ -97,7 +101,9 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, short
                     value = hashes.view(np.int64)
                     for part in range(0, len(keep), 50_000):
                         k = keep[part : part + 50_000]
-                        filled = [value[a:b][kinds[a:b] > 0] if is_template else None for a, b in zip(k, ends[k])]
+                        # From a placeholder on, one width is enough: later windows hold the other values.
+                        until = np.where(kinds[k] > 0, np.minimum(ends[k], k + WINDOW), ends[k])
+                        filled = [value[a:b][kinds[a:b] > 0] if is_template else None for a, b in zip(k, until)]
                         yield pa.RecordBatch.from_arrays([
                             pa.array(ids[first + rows[k]], pa.int64()), pa.array(k - text_begin[k], pa.int32()),
                             pa.array(windows[part : part + 50_000].view(np.int64)), pa.array(filled, pa.list_(pa.int64())),

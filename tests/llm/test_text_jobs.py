@@ -176,6 +176,15 @@ def test_short_items_are_found_inside_longer_documents(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (2, 2)}
 
 
+def test_leaks_are_found_with_other_names_and_many_numbers(spark):
+    apples = "Tom has 12 red apples in a box. Tom gives 5 apples to his sister. Tom then buys 7 more apples."
+    sums = "Add 12 31 45 16 72 and 18 27 36 54 63 then halve 81 92 14 25 37 and round 49 58 to tens"
+    docs = spark.createDataFrame([(1, f"{prose(1, 30)}. {apples.replace('Tom', 'Ben')} The end. The {prose(2, 30)}"),
+                                  (2, "".join({"1": "3", "3": "1"}.get(c, c) for c in sums)), (3, prose(3, 60))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, apples), (2, sums)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.altered) for r in found.collect()} == {(1, 1, True), (2, 2, True)}
+
+
 def test_mixing_keeps_all_documents_and_meets_the_limit(spark):
     rows = [(i, "one two three four", "large" if i < 900 else None if i < 950 else "small", i) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_pass int")
