@@ -21,6 +21,8 @@ WINDOW = 8
 PLAIN_WORDS = 4
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.4
+#: So many windows in a row, 50 words, are a leak whatever their share of the item.
+LONG_RUN = 43
 #: Documents' windows are looked up in a bit table of this fixed size before the join.
 FILTER_BITS = 1 << 24
 
@@ -121,7 +123,7 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id") -> DataFrame:
-    """Documents that hold at least ``COVERAGE`` of a benchmark item's windows.
+    """Documents that hold ``COVERAGE`` of a benchmark item's windows, or ``LONG_RUN`` in a row.
 
     Returns the document's id, the item's id, ``coverage`` and ``altered``, whether
     some windows match only as templates. Null, empty and wordless texts match
@@ -148,9 +150,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
     consistent = (distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs"))
     covered = aligned.withColumn("held", F.when(consistent, F.col("all_at")).otherwise(F.col("plain_at")))
+    in_order = F.array_sort("held")
+    gaps = F.zip_with(in_order, F.slice(in_order, LONG_RUN, F.size("held")), lambda first, last: last - first)
+    covered = covered.withColumn("long", F.array_contains(gaps, LONG_RUN - 1))
     size = lambda column: F.size(F.array_distinct(F.flatten(F.collect_list(column))))
-    whole = covered.groupBy("id", "item", "n_windows").agg(size("held").alias("held"), size("plain_at").alias("plain"))
-    return whole.where(F.col("held") >= F.lit(COVERAGE) * F.col("n_windows")).select(
+    whole = covered.groupBy("id", "item", "n_windows").agg(size("held").alias("held"), size("plain_at").alias("plain"),
+                                                        F.max(F.coalesce("long", F.lit(False))).alias("long"))
+    return whole.where((F.col("held") >= F.lit(COVERAGE) * F.col("n_windows")) | F.col("long")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), (F.col("held") / F.col("n_windows")).alias("coverage"),
         (F.col("held") > F.col("plain")).alias("altered"))
 

@@ -185,6 +185,14 @@ def test_leaks_are_found_with_other_names_and_many_numbers(spark):
     assert {(r.doc_id, r.item_id, r.altered) for r in found.collect()} == {(1, 1, True), (2, 2, True)}
 
 
+def test_long_copied_passages_are_leaks_of_long_items(spark):
+    item = prose(6, 300)
+    part = lambda n: " ".join(item.split()[90 : 90 + n])
+    docs = spark.createDataFrame([(1, f"{prose(7, 80)} {part(100)} {prose(8, 80)}"), (2, f"{prose(7, 80)} {part(30)}")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)] and found[0].coverage < decontamination.COVERAGE
+
+
 def test_mixing_keeps_all_documents_and_meets_the_limit(spark):
     rows = [(i, "one two three four", "large" if i < 900 else None if i < 950 else "small", i) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_pass int")
