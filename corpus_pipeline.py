@@ -33,8 +33,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, each at most once more in four."""
-    return source_mixing.mix_sources(docs, max_passes=1.25).select(docs.columns)
+    """Repeat documents of small sources, as far as the mixture allows."""
+    return source_mixing.mix_sources(docs).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from opinionlens.llm import (
@@ -202,3 +203,10 @@ def test_mixing_keeps_all_documents_and_meets_the_limit(spark):
     assert 145 <= times[None] <= 150 and 145 <= times["small"] <= 150
     assert all(0 <= r.mix_position < 1 for r in mixed)
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_the_pipeline_reads_small_sources_as_often_as_the_mixture_allows(spark):
+    docs = spark.createDataFrame([(i, "one two three four", "large" if i < 900 else "small") for i in range(1000)],
+                                 "doc_id long, text string, source string")
+    small = corpus_pipeline.mix(spark, docs, "").where("source = 'small'").count()
+    assert 100 * source_mixing.MAX_PASSES - 5 <= small <= 100 * source_mixing.MAX_PASSES
