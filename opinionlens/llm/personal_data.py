@@ -20,12 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinionlens.llm.tables import saved
-
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
-#: Documents, chosen by hash of their id, that the field's potentials are counted on.
-TRAINING_DOCUMENTS = 20_000
 #: Log-potential of equal labels on similar strings. The patterns' silence about a string
 #: counts for less than that.
 AGREEMENT, SILENCE = 3.0, -2.0
@@ -222,9 +218,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    chosen = F.broadcast(saved(chosen, "personal_data_training"))  # bounded by TRAINING_DOCUMENTS
-    counts = rows.join(chosen, "doc_id").select("text").mapInArrow(_count, "shape string, label int, next int, n long")
+    counts = rows.select("text").mapInArrow(_count, "shape string, label int, next int, n long")
     shapes, chain = _potentials([tuple(r) for r in counts.groupBy("shape", "label", "next").agg(F.sum("n")).collect()])
     kinds = ", ".join(f"n_{k} long" for k in KINDS)
     return rows.mapInArrow(lambda b: _find(b, shapes, chain), f"doc_id long, {kinds}, base string, spans string"

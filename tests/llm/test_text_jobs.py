@@ -115,6 +115,14 @@ def test_a_number_without_its_country_code_follows_its_other_mention(spark):
     assert found[5].base == "email:8:28,ip:30:38,card:52:71"
 
 
+def test_the_fields_potentials_are_counted_on_all_documents(spark, monkeypatch):
+    # Invented addresses.
+    counted, fit = [], personal_data._potentials
+    monkeypatch.setattr(personal_data, "_potentials", lambda rows: counted.extend(rows) or fit(rows))
+    personal_data.find_personal_data(spark.range(20_500).selectExpr("id doc_id", "'write to x.y@mail.example.com' text"))
+    assert sum(n for _, _, following, n in counted if following < 0) == 20_500
+
+
 def test_maximal_segments_match_their_definition():
     assert toxicity.maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [(0, 0, 4), (2, 2, 3), (4, 10, 7)]
 
