@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinionlens.llm import textscan
@@ -30,9 +30,10 @@ LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 3
 MARKUP = "#$%&*|"
 
+#: ``row_starts`` and ``counts`` are packed 32-bit integers, ``columns`` 64-bit ones.
 MATRIX_SCHEMA = """shard long, doc_ids array<long>, parts array<string>, digests array<string>,
-    points array<long>, capitals array<long>, marked array<boolean>,
-    row_starts array<int>, columns array<int>, counts array<int>, words array<string>"""
+    points array<long>, capitals array<long>, marked array<boolean>, row_starts binary, counts binary, columns binary"""
+WORD_SCHEMA = "shard long, at int, word string, column long"
 ROW_SCHEMA = """doc_id long, part string, digest string, points long, capitals long, marked boolean,
     n_words long, n_distinct long"""
 
@@ -101,22 +102,49 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "points": _per_row((part & 0xC0) != 0x80, local),
                 "capitals": _per_row((part >= ord("A")) & (part <= ord("Z")), local),
                 "marked": _per_row(np.isin(part, list(MARKUP.encode())), local) > 0,
-                "row_starts": starts.astype(np.int32), "columns": columns.astype(np.int32),
-                "counts": counts.astype(np.int32), "words": words.cast(pa.string())}
+                "words": words.cast(pa.string())}
             lists = {k: pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for k, v in values.items()}
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int64()), **lists})
+            entries = {"row_starts": starts.astype("<i4"), "counts": counts.astype("<i4"), "columns": columns.astype("<i8")}
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int64()), **lists,
+                                              **{k: pa.array([v.tobytes()], pa.binary()) for k, v in entries.items()}})
             shard += 1
 
 
-def word_dictionary(shards: DataFrame) -> DataFrame:
-    """Every distinct word of all shards with a column number of its own, without gaps."""
-    words = saved(shards.select(F.explode("words").alias("word")).distinct()
-                  .withColumn("at", F.monotonically_increasing_id()), "dictionary")
-    place = words.select("word", F.shiftright("at", 33).alias("task"), F.col("at").bitwiseAND((1 << 33) - 1).alias("row"))
-    sizes = place.groupBy("task").agg(F.count("*").alias("n"))
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # one row a task
-    firsts = sizes.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    return place.join(firsts, "task").select("word", (F.col("first") + F.col("row")).alias("column"))
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the distinct words of a task's sorted rows."""
+    number, last = (TaskContext.get().partitionId() << 40) - 1, None
+    for batch in batches:
+        if batch.num_rows:
+            words = batch.column("word")
+            new = np.ones(len(words), bool)
+            new[0] = words[0].as_py() != last
+            new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+            numbers = number + np.cumsum(new)
+            number, last = int(numbers[-1]), words[-1].as_py()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)], names=[*batch.schema.names, "column"])
+
+
+def number_words(shards: DataFrame) -> DataFrame:
+    """The dictionary of all shards: each shard's words (``at`` tells their place there)
+    with a ``column`` that is the same in every shard and no other word's."""
+    rows = shards.select("shard", F.posexplode("words").alias("at", "word"))
+    ordered = rows.repartition("word").sortWithinPartitions("word")
+    return saved(ordered.mapInArrow(_number_words, WORD_SCHEMA), "term_dictionary")
+
+
+def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each shard's own word numbers with those of the dictionary."""
+    for batch in batches:
+        columns = []
+        for packed, known in zip(batch.column("columns"), batch.column("known")):
+            own = np.frombuffer(packed.as_buffer(), "<i8")
+            pairs = known.values
+            numbers = np.zeros(len(pairs) if pairs else 0, "<i8")
+            if pairs:
+                numbers[pairs.field("at").to_numpy()] = pairs.field("column").to_numpy()
+            columns.append(numbers[own].tobytes())
+        kept = [n for n in batch.schema.names if n not in ("columns", "known")]
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.array(columns, pa.binary())], names=[*kept, "columns"])
 
 
 def term_matrix(docs: DataFrame) -> DataFrame:
@@ -127,23 +155,21 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     their occurrences; the entries of row i begin at ``row_starts[i]``. The other columns
     hold one value a row. A shard is some texts of one task, so its words fit in memory.
     """
-    shards = saved(docs.mapInArrow(_build_shards, MATRIX_SCHEMA), "term_shards")
-    local = shards.select("shard", F.posexplode("words").alias("at", "word"))
-    known = local.join(word_dictionary(shards), "word").groupBy("shard").agg(
-        F.array_sort(F.collect_list(F.struct("at", "column")))["column"].alias("numbers"))
-    numbered = shards.drop("words").join(known, "shard", "left").withColumn(
-        "columns", F.transform("columns", lambda c: F.get("numbers", c)))
-    return saved(numbered.drop("numbers"), "term_matrix")
+    shards = saved(docs.mapInArrow(_build_shards, f"{MATRIX_SCHEMA}, words array<string>"), "term_shards")
+    known = number_words(shards).groupBy("shard").agg(F.collect_list(F.struct("at", "column")).alias("known"))
+    joined = shards.drop("words").join(known, "shard", "left")
+    return saved(joined.mapInArrow(_renumber, MATRIX_SCHEMA), "term_matrix")
 
 
 def _read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document with its number of words, a row's sum, and of distinct ones, its number of entries."""
+    described = ["doc_ids", "parts", "digests", "points", "capitals", "marked"]
     for batch in batches:
         for i in range(batch.num_rows):
-            flat = {name: batch.column(name).slice(i, 1).flatten() for name in batch.schema.names}
-            starts = flat["row_starts"].to_numpy()
-            sums = np.concatenate([[0], np.cumsum(flat["counts"].to_numpy(), dtype=np.int64)])
+            starts, counts = (np.frombuffer(batch.column(c)[i].as_buffer(), "<i4") for c in ("row_starts", "counts"))
+            sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
             yield pa.RecordBatch.from_arrays(
-                [flat[c] for c in ("doc_ids", "parts", "digests", "points", "capitals", "marked")]
+                [batch.column(c).slice(i, 1).flatten() for c in described]
                 + [pa.array(np.diff(sums[starts])), pa.array(np.diff(starts).astype(np.int64))],
                 names=["doc_id", "part", "digest", "points", "capitals", "marked", "n_words", "n_distinct"])
 

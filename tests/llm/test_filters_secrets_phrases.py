@@ -43,14 +43,14 @@ def test_each_document_fails_its_filters(spark):
 def test_matrix_columns_are_shared_by_all_shards(spark):
     rows = spark.createDataFrame([(i, "", f"all {'some ' * (i % 3)} only{i}", "") for i in range(40)],
                                  "doc_id long, part string, text string, digest string").repartition(5)
-    cells, words = {}, {}
+    cells = {}
     for s in filter_audit.term_matrix(rows).collect():
+        starts, counts, columns = (np.frombuffer(x, t) for x, t in ((s.row_starts, "<i4"), (s.counts, "<i4"), (s.columns, "<i8")))
         for i, doc in enumerate(s.doc_ids):
-            at = slice(s.row_starts[i], s.row_starts[i + 1])
-            cells[doc] = dict(zip(s.columns[at], s.counts[at]))
+            at = slice(starts[i], starts[i + 1])
+            cells[doc] = dict(zip(columns[at].tolist(), counts[at].tolist()))
     shared = set.intersection(*[set(c) for c in cells.values()])
     assert len(shared) == 1 and len(set().union(*cells.values())) == 42
-    assert max(set().union(*cells.values())) == 41  # numbered without gaps
     assert all(sorted(c.values()) == sorted([1, 1] + [i % 3] * (i % 3 > 0)) for i, c in cells.items())
 
 
