@@ -88,6 +88,13 @@ def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, p
     return np.searchsorted(cells, np.arange(len(texts) + 1) * width), cells % width, counts, coded.dictionary
 
 
+def _one_row(value: bytes | np.ndarray | pa.Array) -> pa.Array:
+    """Bytes, or a list of values, as a column of one row."""
+    if isinstance(value, bytes):
+        return pa.array([value], pa.binary())
+    return pa.ListArray.from_arrays([0, len(value)], value if isinstance(value, pa.Array) else pa.array(value))
+
+
 def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard = TaskContext.get().partitionId() << 32
     for batch in batches:
@@ -102,11 +109,9 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "points": _per_row((part & 0xC0) != 0x80, local),
                 "capitals": _per_row((part >= ord("A")) & (part <= ord("Z")), local),
                 "marked": _per_row(np.isin(part, list(MARKUP.encode())), local) > 0,
-                "words": words.cast(pa.string())}
-            lists = {k: pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for k, v in values.items()}
-            entries = {"row_starts": starts.astype("<i4"), "counts": counts.astype("<i4"), "columns": columns.astype("<i8")}
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int64()), **lists,
-                                              **{k: pa.array([v.tobytes()], pa.binary()) for k, v in entries.items()}})
+                "row_starts": starts.astype("<i4").tobytes(), "counts": counts.astype("<i4").tobytes(),
+                "columns": columns.astype("<i8").tobytes(), "words": words.cast(pa.string())}
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int64()), **{k: _one_row(v) for k, v in values.items()}})
             shard += 1
 
 
