@@ -110,13 +110,15 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "capitals": _per_row((part >= ord("A")) & (part <= ord("Z")), local),
                 "marked": _per_row(np.isin(part, list(MARKUP.encode())), local) > 0,
                 "row_starts": starts.astype("<i4").tobytes(), "counts": counts.astype("<i4").tobytes(),
-                "columns": columns.astype("<i8").tobytes(), "words": words.cast(pa.string())}
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int64()), **{k: _one_row(v) for k, v in values.items()}})
+                "columns": columns.astype("<i8").tobytes()}
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array([shard], pa.int64()), **{k: _one_row(v) for k, v in values.items()},
+                "words": pa.array([" ".join(words.to_pylist())])})
             shard += 1
 
 
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the distinct words of a task's sorted rows."""
+    """Number the distinct words of a task's sorted rows; repeats of a word lose their text."""
     number, last = (TaskContext.get().partitionId() << 40) - 1, None
     for batch in batches:
         if batch.num_rows:
@@ -126,30 +128,25 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
             numbers = number + np.cumsum(new)
             number, last = int(numbers[-1]), words[-1].as_py()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)], names=[*batch.schema.names, "column"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("shard"), batch.column("at"), pc.if_else(pa.array(new), words, None), pa.array(numbers)],
+                names=["shard", "at", "word", "column"])
 
 
 def number_words(shards: DataFrame) -> DataFrame:
-    """The dictionary of all shards: each shard's words (``at`` tells their place there)
-    with a ``column`` that is the same in every shard and no other word's."""
-    rows = shards.select("shard", F.posexplode("words").alias("at", "word"))
+    """The dictionary of all shards. Each word of a shard (``at`` tells its place there) gets
+    a ``column`` that is the same in every shard and no other word's; its first row has the word."""
+    rows = shards.select("shard", F.posexplode(F.split("words", " ")).alias("at", "word"))
     ordered = rows.repartition("word").sortWithinPartitions("word")
     return saved(ordered.mapInArrow(_number_words, WORD_SCHEMA), "term_dictionary")
 
 
-def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each shard's own word numbers with those of the dictionary."""
-    for batch in batches:
-        columns = []
-        for packed, known in zip(batch.column("columns"), batch.column("known")):
-            own = np.frombuffer(packed.as_buffer(), "<i8")
-            pairs = known.values
-            numbers = np.zeros(len(pairs) if pairs else 0, "<i8")
-            if pairs:
-                numbers[pairs.field("at").to_numpy()] = pairs.field("column").to_numpy()
-            columns.append(numbers[own].tobytes())
-        kept = [n for n in batch.schema.names if n not in ("columns", "known")]
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.array(columns, pa.binary())], names=[*kept, "columns"])
+def _renumber(shard: pa.Table, known: pa.Table) -> pa.Table:
+    """Replace a shard's own word numbers with those of the dictionary."""
+    numbers = np.zeros(len(known), "<i8")
+    numbers[known.column("at").to_numpy()] = known.column("column").to_numpy()
+    own = np.frombuffer(shard.column("columns")[0].as_buffer(), "<i8")
+    return shard.set_column(shard.schema.get_field_index("columns"), "columns", pa.array([numbers[own].tobytes()], pa.binary()))
 
 
 def term_matrix(docs: DataFrame) -> DataFrame:
@@ -160,10 +157,10 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     their occurrences; the entries of row i begin at ``row_starts[i]``. The other columns
     hold one value a row. A shard is some texts of one task, so its words fit in memory.
     """
-    shards = saved(docs.mapInArrow(_build_shards, f"{MATRIX_SCHEMA}, words array<string>"), "term_shards")
-    known = number_words(shards).groupBy("shard").agg(F.collect_list(F.struct("at", "column")).alias("known"))
-    joined = shards.drop("words").join(known, "shard", "left")
-    return saved(joined.mapInArrow(_renumber, MATRIX_SCHEMA), "term_matrix")
+    shards = saved(docs.mapInArrow(_build_shards, f"{MATRIX_SCHEMA}, words string"), "term_shards")
+    known = number_words(shards).select("shard", "at", "column")
+    together = shards.drop("words").groupBy("shard").cogroup(known.groupBy("shard"))
+    return saved(together.applyInArrow(_renumber, MATRIX_SCHEMA), "term_matrix")
 
 
 def _read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
