@@ -69,7 +69,8 @@ def is_blank(text: Column) -> Column:
     return F.regexp_replace(text, WHITESPACE_CLASS + "+", "") == F.lit("")
 
 
-# Words after which a period does not end a sentence (case-sensitive).
+# Words after which a period does not end a sentence (case-sensitive), for texts without
+# learned abbreviations.
 ABBREVIATIONS = ("Mr.", "Mrs.", "Ms.", "Dr.", "St.", "e.g.", "i.e.", "vs.")
 
 # Marks a sentence boundary between the substitution and the split; the text is

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinionlens.operators import report, tweets
-from opinionlens.operators.scoring import attach_scores
+from opinionlens.operators.scoring import SCORE_COLUMNS, attach_scores
 from opinionlens.operators.tweets import check_keyword
 from opinionlens.plans import stores, tweet_jobs, upload_jobs, video_jobs
 from opinionlens.session import new_store_dir
@@ -153,12 +153,24 @@ def video_store_refresh(spark: SparkSession, data_dir: str, store_dir: str | Non
     return refresh_video_store(spark, data_dir, store_dir or new_store_dir(spark, "video_refresh"))
 
 
+def _upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.search_requests(spark, data_dir).where("source = 'upload' AND keyword <> ''")
+
+
+def append_requested_uploads(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Append the file of every logged upload request to the raw and text stores, before
+    any keyword filter. A file that was requested twice is stored twice."""
+    requested = _upload_requests(spark, data_dir).select("upload_id")
+    routed = up.route(tables.uploads(spark, data_dir).join(requested, "upload_id", "left_semi"))
+    names = routed.select("upload_id", "file_name").join(requested, "upload_id")
+    upload_jobs.append_raw(routed, root, names)
+    stores.append(upload_jobs.text_items(routed).join(requested, "upload_id"), f"{root}/text", ["format", "dataset"])
+
+
 def refresh_dataset_store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Run the upload job for every logged upload request at once; per keyword
     the dataset store keeps the latest request's upload that found it."""
-    req = tables.search_requests(spark, data_dir).where(
-        (F.col("source") == "upload") & F.col("keyword").isNotNull() & (F.col("keyword") != "")
-    ).select("request_id", "requested_at", F.col("keyword").alias("rk"), "upload_id")
+    req = _upload_requests(spark, data_dir).select("request_id", "requested_at", F.col("keyword").alias("rk"), "upload_id")
     routed = up.route(tables.uploads(spark, data_dir))
     items = upload_jobs.text_items(routed)
     kept = req.join(items, "upload_id").where(F.col("text").contains(F.col("rk")))
@@ -174,9 +186,17 @@ def refresh_dataset_store(spark: SparkSession, data_dir: str, root: str) -> Data
     return stores.read_store(spark, f"{root}/scored/datasets", upload_jobs.SCORED_ITEMS)
 
 
+def upload_dataset_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The dataset score store after all logged upload requests: per keyword, the scored
+    items of the latest request that found it. A request without hits changes nothing."""
+    root = store_dir or new_store_dir(spark, "dataset_store")
+    return refresh_dataset_store(spark, data_dir, root).select(
+        "keyword", "upload_id", "item_no", "text", *SCORE_COLUMNS)
+
+
 def request_log_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replay the whole request log, keeping the tweet, video and dataset stores
-    current, and report each request's outcome: rejected (NULL or empty
+    """Replay the whole request log, keeping the raw, text and scored stores of tweets,
+    videos and uploads current, and report each request's outcome: rejected (NULL or empty
     keyword), not_found, or stored."""
     from opinionlens.plans.analytics_jobs import keyword_presence
 
@@ -184,6 +204,7 @@ def request_log_run(spark: SparkSession, data_dir: str, store_dir: str | None =
     refresh_tweet_store(spark, data_dir, root)
     refresh_video_store(spark, data_dir, root)
     refresh_dataset_store(spark, data_dir, root)
+    append_requested_uploads(spark, data_dir, root)
     presence = keyword_presence(spark, data_dir)
     req = tables.search_requests(spark, data_dir).select("request_id", "requested_at", "upload_id")
     status = (

@@ -80,8 +80,10 @@ def lexicon_weight_fit(spark: SparkSession, data_dir: str, rounds: int = 3, rate
     Each round scores the labelled texts with the current valences, takes each
     text's error against its label (+1, -1 or 0 for positive, negative, neutral),
     and moves every term's valence by ``rate`` times the mean error of the texts
-    containing it, times 4. Each round's lexicon is checkpointed, so the plan
-    does not grow with the rounds."""
+    containing it, times 4. Tweets whose id is divisible by 5 are held out: ``history``
+    tells the agreement on them before the first round and after each one, so its last
+    row is that of the returned valences. Each round's lexicon is checkpointed, so the
+    plan does not grow with the rounds."""
     root = store_dir or new_store_dir(spark, "lexicon_weight_fit")
     modifiers = tables.modifiers(spark, data_dir)
     base = load_lexicon(tables.lexicon(spark, data_dir))
@@ -92,29 +94,22 @@ def lexicon_weight_fit(spark: SparkSession, data_dir: str, rounds: int = 3, rate
     lab = cut_lineage(lab.withColumn(
         "terms", F.array_distinct(F.transform(tokens(F.col("full_text")), lambda t: F.lower(t)))
     ))
+    held_out = F.col("tweet_id") % HOLDOUT_MOD == 0
     current = base
-    history = []
-    for r in range(rounds):
-        w = Words.from_tables(current, modifiers)
-        scored = attach_scores(lab, w, "full_text")
-        err = scored.select("terms", (F.col("target") - F.col("compound_score")).alias("err"),
-                            F.col("target"), F.col("compound_score"))
-        history.append(err.agg(
+    for r in range(rounds + 1):
+        scored = attach_scores(lab, Words.from_tables(current, modifiers), "full_text").withColumn(
+            "err", F.col("target") - F.col("compound_score"))
+        scored.where(held_out).agg(
             F.lit(r).alias("round"),
+            F.count(F.lit(1)).alias("tweets"),
             F.avg(F.abs("err")).alias("mean_abs_error"),
             F.avg((F.signum("compound_score") == F.col("target")).cast("double")).alias("agreement"),
-        ))
-        per_term = err.select(F.explode("terms").alias("term"), "err").groupBy("term").agg(
-            F.avg("err").alias("mean_err"), F.count(F.lit(1)).alias("texts")
-        )
-        current = cut_lineage(current.join(per_term, "term", "left").select(
-            "term",
-            (F.col("valence") + F.coalesce(F.col("mean_err"), F.lit(0.0)) * (rate * 4.0)).alias("valence"),
-        ))
-    hist = history[0]
-    for h in history[1:]:
-        hist = hist.unionByName(h)
-    hist.write.mode("overwrite").parquet(root + "/history")
+        ).write.mode("append").parquet(root + "/history")
+        if r < rounds:
+            per_term = scored.where(~held_out).select(F.explode("terms").alias("term"), "err").groupBy("term").agg(
+                F.avg("err").alias("mean_err"))
+            moved = F.col("valence") + F.coalesce(F.col("mean_err"), F.lit(0.0)) * (rate * 4.0)
+            current = cut_lineage(current.join(per_term, "term", "left").select("term", moved.alias("valence")))
     current.write.mode("overwrite").parquet(root + "/lexicon")
     return base.withColumnRenamed("valence", "original_valence").join(
         current.withColumnRenamed("valence", "fitted_valence"), "term"

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from opinionlens.operators.tweets import latest
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,7 +36,7 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType,
                partition: str = "keyword") -> DataFrame:
     """Read a partitioned store with its schema; ``keywords`` restricts the read
     to those partitions (partition pruning). A store never written reads empty."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     if keywords is not None:
@@ -82,7 +82,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, schema: T.StructTyp
     distinct keywords, which Spark turns into partition pruning.
     """
     batch = batch.select(*schema.fieldNames())
-    if _exists(spark, path):
+    if exists(spark, path):
         touched = batch.select(partition).distinct()
         current = spark.read.schema(schema).parquet(path).join(touched, partition, "left_semi")
         merged = latest(current.unionByName(batch), keys, order)

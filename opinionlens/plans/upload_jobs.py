@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opinionlens.functions.text import split_sentences
+from opinionlens.functions.text import ABBREVIATIONS, split_sentences
 from opinionlens.operators import report
 from opinionlens.operators.scoring import SCORE_COLUMNS, Words, attach_scores, polarity
 from opinionlens.plans import stores
@@ -145,7 +145,7 @@ def text_column_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def text_items(routed: DataFrame) -> DataFrame:
+def text_items(routed: DataFrame, abbreviations: tuple[str, ...] = ABBREVIATIONS) -> DataFrame:
     """The one-column text table of every supported upload, before any keyword
     filter: upload_id, item_no, text, format, dataset (the file name).
 
@@ -153,7 +153,7 @@ def text_items(routed: DataFrame) -> DataFrame:
     row, so no shuffle). csv and json: the picked column's value per record."""
     txt = routed.where(F.col("format") == "txt").select(
         "upload_id", "file_name",
-        F.flatten(F.transform(up.lines(F.col("content")), lambda ln: split_sentences(ln))).alias("s"),
+        F.flatten(F.transform(up.lines(F.col("content")), lambda ln: split_sentences(ln, abbreviations))).alias("s"),
     )
     txt_items = txt.select("upload_id", "file_name", F.posexplode_outer("s").alias("i", "text")).where(
         F.col("i").isNotNull()
@@ -184,12 +184,15 @@ def text_items(routed: DataFrame) -> DataFrame:
     return txt_items.unionByName(csv_items).unionByName(json_items)
 
 
-def upload_text_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def upload_text_append(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                       abbreviations: tuple[str, ...] = ABBREVIATIONS) -> DataFrame:
     """Append every supported upload's text items to the text store, partitioned
-    by format and dataset, and report uploads that give no text column."""
+    by format and dataset, and report uploads that give no text column.
+
+    ``abbreviations`` may be those of ``sentence_jobs.load_abbreviations``."""
     routed = _routed(spark, data_dir)
     root = store_dir or new_store_dir(spark, "text_append")
-    stores.append(text_items(routed), root + "/text", ["format", "dataset"])
+    stores.append(text_items(routed, abbreviations), root + "/text", ["format", "dataset"])
     no_column = pick_text_columns(routed).where(F.col("text_column").isNull()).select(
         "upload_id", "format"
     )
@@ -198,7 +201,7 @@ def upload_text_append(spark: SparkSession, data_dir: str, store_dir: str | None
     return stored.select("upload_id", "dataset", "item_no", "text")
 
 
-def _keyword_items(routed: DataFrame) -> DataFrame:
+def keyword_items(routed: DataFrame) -> DataFrame:
     items = text_items(routed)
     kw = routed.select("upload_id", "keyword", "uploaded_at", "format")
     return items.drop("format").join(kw, "upload_id").where(
@@ -208,13 +211,13 @@ def _keyword_items(routed: DataFrame) -> DataFrame:
 
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text items that contain their upload's keyword, literally and case-sensitively."""
-    return _keyword_items(_routed(spark, data_dir)).select("upload_id", "item_no", "keyword", "text")
+    return keyword_items(_routed(spark, data_dir)).select("upload_id", "item_no", "keyword", "text")
 
 
 def scored_upload_items(routed: DataFrame, w: Words) -> DataFrame:
     """Kept items of every upload, scored: upload_id, keyword, item_no, text,
     scores, plus uploaded_at and dataset for the stores."""
-    kept = _keyword_items(routed)
+    kept = keyword_items(routed)
     return attach_scores(kept, w, "text")
 
 
@@ -267,10 +270,14 @@ def upload_report(scored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def append_raw(routed: DataFrame, root: str) -> DataFrame:
+def append_raw(routed: DataFrame, root: str, names: DataFrame | None = None) -> DataFrame:
     """Append each supported upload's raw rows to the raw store of its format
-    (one dataset per file name); csv cells stay strings. Returns the row counts."""
-    names = routed.select("upload_id", "file_name")
+    (one dataset per file name); csv cells stay strings. Returns the row counts.
+
+    An upload is stored once for each of its rows in ``names`` (upload_id, file_name),
+    by default once."""
+    if names is None:
+        names = routed.select("upload_id", "file_name")
     txt = up.text_lines(routed).join(names, "upload_id")
     stores.append(txt.withColumnRenamed("file_name", "dataset"), root + "/raw/txt", ["dataset"])
     cells = up.csv_cells(routed).join(names, "upload_id")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinionlens.functions.text import WHITESPACE_CLASS, split_sentences
+from opinionlens.functions.text import ABBREVIATIONS, WHITESPACE_CLASS, split_sentences
 
 # File name extensions (compared ignoring case) and the format each selects.
 FORMAT_BY_EXTENSION = {"txt": "txt", "text": "txt", "csv": "csv", "json": "json"}
@@ -68,9 +68,9 @@ def text_lines(routed: DataFrame) -> DataFrame:
     ).select("upload_id", (F.col("i") + 1).cast("bigint").alias("line_no"), "value")
 
 
-def sentences(text_lines_df: DataFrame) -> DataFrame:
+def sentences(text_lines_df: DataFrame, abbreviations: tuple[str, ...] = ABBREVIATIONS) -> DataFrame:
     """One row per sentence of each line: upload_id, line_no, sentence_no, sentence."""
-    s = text_lines_df.select("upload_id", "line_no", split_sentences(F.col("value")).alias("s"))
+    s = text_lines_df.select("upload_id", "line_no", split_sentences(F.col("value"), abbreviations).alias("s"))
     return s.select("upload_id", "line_no", F.posexplode_outer("s").alias("i", "sentence")).where(
         F.col("i").isNotNull()
     ).select(
@@ -178,8 +178,8 @@ def csv_types(cells: DataFrame, columns: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- JSON
 
-# Text values of any length that fits a row.
-_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+# Text values of any length that fits a row. Single quotes and NaN are no JSON.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _from_json(text: Column, schema: str) -> Column:

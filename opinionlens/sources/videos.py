@@ -37,7 +37,9 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     ``invalid_json``.
     """
     parsed = F.from_json(
-        F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")), _WRAPPED, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+        F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")), _WRAPPED,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     staged = responses.withColumn("__p", parsed)
     reason = (
