@@ -95,11 +95,15 @@ class WordEncoder:
 
     def _parts(self, words: pa.Array) -> pa.Array:
         """Each word as two: lower-cased letters, then the full stops and commas that
-        follow them. Words that could read otherwise stay whole."""
+        follow them. Words that could read otherwise stay whole.
+
+        So do words that lower-casing or normalising would end in a combining mark: marks
+        and the punctuation behind them are encoded together."""
         bare = pc.ascii_rtrim(words, characters=".,")
-        cut = pc.and_(pc.utf8_is_alpha(bare), pc.not_equal(bare, words))
+        letters = pc.and_(pc.utf8_is_alpha(pc.utf8_normalize(bare, "NFC")), pc.invert(pc.match_substring(bare, "\u0130")))
+        cut = pc.and_(letters, pc.not_equal(bare, words))
         tails = pc.if_else(cut, pc.replace_substring_regex(words, r"^[^.,]*", ""), "")
-        heads = pc.if_else(pc.utf8_is_alpha(bare), pc.ascii_lower(bare), words)
+        heads = pc.if_else(letters, pc.ascii_lower(bare), words)
         return pa.concat_arrays([heads, tails])
 
     def stream(self, texts: pa.Array, end_rows: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +171,9 @@ def _write_shard(rows: Iterator[pa.RecordBatch], folder: str, tokenizer: str, en
             continue
         if stream is None:
             path, stream = shared_files.create(folder, f"tokens-{part:06d}", ".ids")
-        docs.append(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        if batch.column(0).null_count:
+            raise ValueError("a document without an id cannot be written")
+        docs.append(batch.column(0).to_numpy())
         for ids, sizes in encode_texts(encoder, batch.column(1)):
             n_ids += len(ids)
             open_ids += len(ids)

@@ -63,6 +63,33 @@ def test_token_files_hold_the_tokenizers_ids(docs, texts):
     assert token_files.encode_documents(docs.limit(0)).count() == 0
 
 
+def test_ids_of_any_script_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
+    rng = np.random.default_rng(8)
+    ranges = [(0x20, 0x7F), (0xA0, 0x250), (0x300, 0x370), (0x370, 0x530), (0x590, 0x700), (0x900, 0xA00), (0xE00, 0xE80), (0x1E00, 0x2070),
+              (0x3040, 0x3100), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0xFB00, 0xFB50), (0xFF00, 0xFF60), (0x1F600, 0x1F640)]
+    often = list("İıßΣςẞǅŉé\u0301\u0307\u0958\u212b.,.,.,''  \n-") + ["TÜRKİYE CUMHURİYETİ.", "e\u0301.", "क़,", "İ."]
+
+    def text():
+        low, high = ranges[rng.integers(len(ranges))]
+        return "".join(rng.choice(often) if rng.random() < 0.4 else chr(rng.integers(low, high)) for _ in range(rng.integers(1, 30)))
+
+    texts = [text() for _ in range(6_000)] + often
+    found = {r.doc_id: (r.n_tokens, r.ids_crc32) for r in token_files.encode_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, t in enumerate(texts):
+        ids = np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], dtype="<u4")
+        assert found[i] == (len(ids), zlib.crc32(ids.tobytes())), t
+
+
+def test_a_document_without_an_id_is_an_error(spark):
+    rows = spark.createDataFrame([(2**60 + 1, "a"), (None, "b")], "doc_id long, text string")
+    with pytest.raises(Exception, match="without an id"):
+        token_files.encode_documents(rows)
+
+
 def test_repeats_are_removed_bytewise(docs, texts):
     size, seen = repeated_text.LENGTH, {}
     bodies = {i: (t or "").encode() for i, t in texts.items()}
