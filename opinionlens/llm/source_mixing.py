@@ -22,8 +22,15 @@ GRID = 16
 MAX_PASSES = 2.0
 
 
+#: Scripts without spaces between words: one where a character is about a word, others where four are.
+IDEOGRAPHS = r"\p{IsHan}"
+UNSPACED = r"\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = f"[{IDEOGRAPHS}]|[{UNSPACED}]{{1,4}}+|[^\\s{IDEOGRAPHS}{UNSPACED}]++"
+
+
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """Words of a text, estimated where its script does not part them."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def _boundary(holds: Callable[[list[float]], list[bool]], steps: int = 4) -> float:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -196,14 +196,17 @@ def _write_shard(rows: Iterator[pa.RecordBatch], folder: str, tokenizer: str, en
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id",
-                      text_col: str = "text", end_id: int = END_ID) -> DataFrame:
+                      text_col: str = "text", end_id: int = END_ID, order: Sequence[str] = ()) -> DataFrame:
     """Write every document's ids, each followed by ``end_id``; return the list of files.
 
+    Documents are written by the columns ``order``, by default by their id.
     A null text is an empty one. Repeated rows are written each time; rows with a
     null id are an error. Other columns are ignored. No documents give no files.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    places = {f"place_{i}": F.col(c) for i, c in enumerate(order or [id_col])}
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       *[column.alias(name) for name, column in places.items()])
+    ordered = rows.repartitionByRange(*places).sortWithinPartitions(*places).select("doc_id", "text")
     return saved(ordered.mapInArrow(lambda b: _write_shard(b, folder, tokenizer, end_id), SHARD_SCHEMA), "token_files_list")
 
 
@@ -256,9 +259,10 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encode_documents(docs: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Write token files of ``docs`` in a new shared folder and describe each document in them."""
     folder = shared_files.new_folder(docs.sparkSession, "token_files")
-    return read_token_files(write_token_files(docs, folder, tokenizer_path()))
+    return read_token_files(write_token_files(docs, folder, tokenizer_path(), order=order))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,8 @@ CALIBRATION = 4
 PRIOR_DOCUMENTS = 20.0
 #: Taken from every token's log-odds, so that clean text scores below zero.
 DRIFT = 0.7
+#: Clean documents of no evidence that the calibration assumes. They only count where labels are few.
+ASSUMED_CLEAN = 10
 #: Strength from which on more makes no difference: chance reaches it once in exp(12) texts.
 SURE = 12.0
 #: Texts with fewer words are judged like texts of this many.
@@ -248,7 +250,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     measured = (rows.join(chosen.where(fitted), "doc_id").select("doc_id", "text")
                 .mapInArrow(lambda b: _score(b, known, scores, decay), SCORE_SCHEMA)
                 .join(chosen, "doc_id").select("strength", "label").toPandas())
-    base, slope = _logistic(measured["strength"].clip(upper=SURE).to_numpy(), measured["label"].to_numpy(dtype=float))
+    # As many clean documents whose best passage is just what chance gives: without further evidence, a text is clean.
+    strength = np.append(measured["strength"].clip(upper=SURE).to_numpy(), np.zeros(ASSUMED_CLEAN))
+    base, slope = _logistic(strength, np.append(measured["label"].to_numpy(dtype=float), np.zeros(ASSUMED_CLEAN)))
+    slope = max(slope, 0.0)  # a few misleading labels must not make the cleanest texts the most toxic
     found = rows.mapInArrow(lambda b: _score(b, known, scores, decay), SCORE_SCHEMA)
     return found.select("doc_id", (1 / (1 + F.exp(-(F.lit(base) + F.lit(slope) * F.least("strength", F.lit(SURE)))))).alias("score"),
                         "passages")

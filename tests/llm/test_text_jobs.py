@@ -8,6 +8,7 @@ import zlib
 import corpus_pipeline
 import numpy as np
 import pytest
+from opinionlens.llm.tables import saved
 from opinionlens.llm import (
     decontamination,
     personal_data,
@@ -229,6 +230,33 @@ def test_long_copied_passages_are_leaks_of_long_items(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)] and found[0].coverage < decontamination.COVERAGE
 
 
+def test_sources_of_all_scripts_are_measured_alike(spark):
+    rows = [(i, "the fox runs over the hill and sleeps" if i < 500 else "狐狸跑過山丘睡著了", "en" if i < 500 else "zh") for i in range(1000)]
+    mixed = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("source").count()
+    times = {r.source: r["count"] for r in mixed.collect()}
+    assert times["en"] + times["zh"] < 1200
+
+
+def test_token_files_keep_the_mixture_throughout(spark):
+    rows = [(i, prose(i, 30), "large" if i < 900 else "small") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = saved(corpus_pipeline.mix(spark, docs, ""), "mixed")
+    found = corpus_pipeline.write_tokens(spark, mixed, "").collect()
+    total = sum(r.n_tokens for r in found)
+    share = lambda part: sum(r.n_tokens for r in part if r.doc_id >= 900) / sum(r.n_tokens for r in part)
+    assert len(found) == mixed.count() > 1000
+    for tenth in range(10):
+        part = [r for r in found if tenth * total <= 10 * r.start < (tenth + 1) * total]
+        assert abs(share(part) - share(found)) < 0.08
+
+
+def test_few_labels_leave_a_corpus_clean(spark):
+    docs = spark.createDataFrame([(i, prose(i, 80)) for i in range(20)], "doc_id long, text string")
+    for n in (2, 6, 12):
+        labels = spark.createDataFrame([(i, i % 2) for i in range(n)], "doc_id long, toxic int")
+        assert toxicity.score_toxicity(docs, labels).where("score >= 0.5").count() <= n // 2
+
+
 def test_mixing_keeps_all_documents_and_meets_the_limit(spark):
     rows = [(i, "one two three four", "large" if i < 900 else None if i < 950 else "small", i) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_pass int")
