@@ -33,13 +33,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, as far as the mixture allows."""
-    return source_mixing.mix_sources(docs).select(docs.columns)
+    """Repeat documents of small sources, as far as the mixture allows, and put the rows in
+    the order of the mixture, from the first file of the written table to the last."""
+    mixed = source_mixing.mix_sources(docs)
+    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token files and describe each document in them."""
-    return token_files.encode_documents(docs)
+    """Write the token files and describe each document in them.
+
+    ``docs`` is a written table, whose order of files and rows the token files keep."""
+    placed = docs.select("*", F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row"))
+    return token_files.encode_documents(placed, ["mix_file", "mix_row"])
 
 
 STAGES = [
