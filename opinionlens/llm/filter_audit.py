@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,16 @@ from opinionlens.llm import textscan
 from opinionlens.llm.tables import saved, with_group_value
 
 #: Bytes of text whose words are counted together as one shard.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 FILTERS = "ABCDE"
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 3
 MARKUP = "#$%&*|"
 
-#: ``row_starts`` and ``counts`` are packed 32-bit integers, ``columns`` 64-bit ones.
-MATRIX_SCHEMA = """shard long, doc_ids array<long>, parts array<string>, digests array<string>,
-    points array<long>, capitals array<long>, marked array<boolean>, row_starts binary, counts binary, columns binary"""
+#: ``row_starts``, ``counts`` and ``own`` are packed 32-bit integers.
+SHARD_SCHEMA = """shard long, doc_ids array<long>, parts array<string>, digests array<string>, points array<long>,
+    capitals array<long>, marked array<boolean>, row_starts binary, counts binary, own binary, words string"""
 WORD_SCHEMA = "shard long, at int, word string, column long"
 ROW_SCHEMA = """doc_id long, part string, digest string, points long, capitals long, marked boolean,
     n_words long, n_distinct long"""
@@ -68,23 +69,21 @@ SELECT part, o AS filter_order, step, kept, removed, redundant, unique_fails, go
 
 
 def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many of each text's bytes are flagged."""
-    total = np.zeros(len(flags) + 1, np.int64)
-    np.cumsum(flags, out=total[1:])
-    return np.diff(total[offsets])
+    """How many of each text's bytes are flagged. Few of them are."""
+    return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
 def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Row starts, columns and counts of the texts' words, and the word of each column."""
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    word = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    row = np.repeat(np.arange(len(texts)), np.diff(np.asarray(split.offsets)))
+    word = coded.indices.to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.asarray(split.offsets)))
     blank = pc.index(coded.dictionary, "").as_py()  # white space at a text's ends
     if blank >= 0:
         row, word = row[word != blank], word[word != blank]
     width = max(1, len(coded.dictionary))
-    cells, counts = np.unique(row * width + word, return_counts=True)
+    cells, counts = np.unique(row * np.int64(width) + word, return_counts=True)
     return np.searchsorted(cells, np.arange(len(texts) + 1) * width), cells % width, counts, coded.dictionary
 
 
@@ -106,11 +105,11 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows = batch.slice(first, end - first)
             values = {
                 "doc_ids": rows.column("doc_id"), "parts": rows.column("part"), "digests": rows.column("digest"),
-                "points": _per_row((part & 0xC0) != 0x80, local),
+                "points": np.diff(local) - _per_row((part & 0xC0) == 0x80, local),
                 "capitals": _per_row((part >= ord("A")) & (part <= ord("Z")), local),
                 "marked": _per_row(np.isin(part, list(MARKUP.encode())), local) > 0,
                 "row_starts": starts.astype("<i4").tobytes(), "counts": counts.astype("<i4").tobytes(),
-                "columns": columns.astype("<i8").tobytes()}
+                "own": columns.astype("<i4").tobytes()}
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int64()), **{k: _one_row(v) for k, v in values.items()},
                 "words": pa.array([" ".join(words.to_pylist())])})
@@ -142,25 +141,35 @@ def number_words(shards: DataFrame) -> DataFrame:
 
 
 def _renumber(shard: pa.Table, known: pa.Table) -> pa.Table:
-    """Replace a shard's own word numbers with those of the dictionary."""
+    """The dictionary's numbers in place of a shard's own ones."""
     numbers = np.zeros(len(known), "<i8")
     numbers[known.column("at").to_numpy()] = known.column("column").to_numpy()
-    own = np.frombuffer(shard.column("columns")[0].as_buffer(), "<i8")
-    return shard.set_column(shard.schema.get_field_index("columns"), "columns", pa.array([numbers[own].tobytes()], pa.binary()))
+    own = np.frombuffer(shard.column("own")[0].as_buffer(), "<i4")
+    return pa.table({"shard": shard.column("shard"), "columns": pa.array([numbers[own].tobytes()], pa.binary())})
 
 
-def term_matrix(docs: DataFrame) -> DataFrame:
-    """The document-term matrix of ``docs`` (doc_id, part, text, digest) as shards of
-    compressed sparse rows.
+class TermMatrix(NamedTuple):
+    """Compressed sparse rows in shards, as tables that share the column ``shard``.
 
-    ``columns`` holds the words' numbers in the dictionary of all documents, ``counts``
-    their occurrences; the entries of row i begin at ``row_starts[i]``. The other columns
-    hold one value a row. A shard is some texts of one task, so its words fit in memory.
+    ``rows`` holds where each row's entries begin (``row_starts``), their ``counts``, and a
+    value of each row for every other column. ``columns`` holds the entries' columns, packed
+    64-bit numbers of the ``dictionary`` of all documents.
     """
-    shards = saved(docs.mapInArrow(_build_shards, f"{MATRIX_SCHEMA}, words string"), "term_shards")
-    known = number_words(shards).select("shard", "at", "column")
-    together = shards.drop("words").groupBy("shard").cogroup(known.groupBy("shard"))
-    return saved(together.applyInArrow(_renumber, MATRIX_SCHEMA), "term_matrix")
+    rows: DataFrame
+    columns: DataFrame
+    dictionary: DataFrame
+
+
+def term_matrix(docs: DataFrame) -> TermMatrix:
+    """The document-term matrix of ``docs`` (doc_id, part, text, digest).
+
+    A shard is some texts of one task, so its words fit in memory.
+    """
+    shards = saved(docs.mapInArrow(_build_shards, SHARD_SCHEMA), "term_shards")
+    dictionary = number_words(shards)
+    together = shards.select("shard", "own").groupBy("shard").cogroup(dictionary.select("shard", "at", "column").groupBy("shard"))
+    columns = saved(together.applyInArrow(_renumber, "shard long, columns binary"), "term_columns")
+    return TermMatrix(shards.drop("own", "words"), columns, dictionary)
 
 
 def _read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +196,7 @@ def failed_filters(docs: DataFrame, part_col: str = "lang") -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(part_col), F.lit("")).alias("part"),
                        text.alias("text"), F.sha2(text, 256).alias("digest"))
-    described = term_matrix(rows).drop("shard", "columns").mapInArrow(_read_rows, ROW_SCHEMA)
+    described = term_matrix(rows).rows.drop("shard").mapInArrow(_read_rows, ROW_SCHEMA)
     firsts = with_group_value(described, "digest", "doc_id", F.col("doc_id"), F.min)
     fails = {
         "A": F.col("n_words") < LEAST_WORDS,

@@ -44,7 +44,8 @@ def test_matrix_columns_are_shared_by_all_shards(spark):
     rows = spark.createDataFrame([(i, "", f"all {'some ' * (i % 3)} only{i}", "") for i in range(40)],
                                  "doc_id long, part string, text string, digest string").repartition(5)
     cells = {}
-    for s in filter_audit.term_matrix(rows).collect():
+    matrix = filter_audit.term_matrix(rows)
+    for s in matrix.rows.join(matrix.columns, "shard").collect():
         starts, counts, columns = (np.frombuffer(x, t) for x, t in ((s.row_starts, "<i4"), (s.counts, "<i4"), (s.columns, "<i8")))
         for i, doc in enumerate(s.doc_ids):
             at = slice(starts[i], starts[i + 1])
