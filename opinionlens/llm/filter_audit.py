@@ -114,6 +114,8 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "shard": pa.array([shard], pa.int64()), **{k: _one_row(v) for k, v in values.items()},
                 "words": pa.array([" ".join(words.to_pylist())])})
             shard += 1
+        del batch, data, texts
+        pa.default_memory_pool().release_unused()  # workers live on after their task
 
 
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
