@@ -3,14 +3,15 @@
 Patterns find e-mail and IP addresses, card and phone numbers. Other strings that
 could be such data, like a phone number without its country code, are nodes of a
 random field together with the patterns' finds. Neighbours in a text share one
-potential, and distant strings with the same digits or name another, so what is
-known of one mention decides about the others.
+potential, and distant strings with similar digits or the same name another. The
+word before a string speaks for or against it, as learned from all documents: in
+"invoice 5550142" the number stays what it is, though a phone number ends in it.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,10 +23,20 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
-#: Log-potential of equal labels on similar strings. The patterns' silence about a string
-#: counts for less than that.
-AGREEMENT, SILENCE = 3.0, -2.0
+#: Log-potentials. The patterns' silence about a string speaks against personal data, more than
+#: the word before it and its neighbours can speak for it. Equal labels on strings with the same
+#: digits or name outweigh silence, on numbers that only end alike they need the word's support.
+#: These are stated because texts without marked personal data cannot teach them.
+SILENCE, SAME, ALIKE = -3.0, 4.0, 2.0
+WORD_LIMIT, CHAIN_LIMIT = 2.0, 0.1
+#: Words are counted by hash, so that the counts have a fixed size.
+WORD_HASHES = 1 << 12
+#: Numbers are similar if their last digits are equal. One is the other without country and area
+#: code if it lacks at most so many digits.
+TAIL, CODE_DIGITS = 7, 4
 ROUNDS = 10
+#: Messages computed at once.
+MESSAGES = 1 << 16
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,6 +46,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,3}[0-9])+")
 DIGIT = re.compile("[0-9]")
+WORD = re.compile(r"[^\W\d_]+")
+WORD_REACH = 24
 
 
 class Span(NamedTuple):
@@ -44,12 +57,21 @@ class Span(NamedTuple):
 
 
 class Mention(NamedTuple):
-    """A string that is or could be personal data; ``key`` is what similar ones share."""
+    """A string that is or could be personal data.
+
+    ``value`` is its name or digits, without leading zeros; ``size`` counts all its
+    digits. ``word`` is the hash of the word before it.
+    """
     start: int
     end: int
     label: int
-    shape: str
-    key: str
+    value: str
+    size: int
+    word: int
+
+    @property
+    def key(self) -> str:
+        return self.value if self.value.startswith("@") else self.value[-TAIL:]
 
 
 def _luhn(digits: str) -> bool:
@@ -90,61 +112,84 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def _mention(text: str, start: int, end: int, label: int, is_name: bool) -> Mention:
+    before = WORD.findall(text, max(0, start - WORD_REACH), start)
+    word = zlib.crc32(before[-1].lower().encode("utf-8", "replace")) % WORD_HASHES if before else -1
+    if is_name:
+        return Mention(start, end, label, "@" + text[start:end].split("@")[0].lower(), 0, word)
+    digits = re.sub("[^0-9]", "", text[start:end])
+    return Mention(start, end, label, digits.lstrip("0"), len(digits), word)
+
+
 def mentions(text: str, base: list[Span]) -> list[Mention]:
     """Nodes of the field in text order: the patterns' finds and similar strings."""
-    digits = lambda s: re.sub("[^0-9]", "", s)
-    out, covered = [], []
-    for kind, start, end in base:
-        value = text[start:end]
-        out.append(Mention(start, end, kind, KINDS[kind], value.split("@")[0].lower() if kind == 0 else digits(value)[-7:]))
-        covered.append((start, end))
-    others = [(s, e, "host", text[s:e].split("@")[0].lower()) for s, e, whole in _mails(text) if not whole]
-    for m in NUMBER.finditer(text):
-        value = digits(m[0])
-        if 7 <= len(value) <= 19:
-            others.append((*m.span(), f"number {len(value)}", value[-7:]))
-    covered.sort()
+    out = [_mention(text, start, end, kind, kind == 0) for kind, start, end in base]
+    others = [(start, end, True) for start, end, whole in _mails(text) if not whole]
+    others += [(*m.span(), False) for m in NUMBER.finditer(text) if TAIL <= sum(map(str.isdigit, m[0])) <= 19]
+    covered = sorted((start, end) for _, start, end in base)
     at = 0
-    for start, end, shape, key in sorted(others):
+    for start, end, is_name in sorted(others):
         while at < len(covered) and covered[at][1] <= start:
             at += 1
         if at == len(covered) or covered[at][0] >= end:
-            out.append(Mention(start, end, NONE, shape, key))
+            out.append(_mention(text, start, end, NONE, is_name))
     return sorted(out)
 
 
-def _edges(nodes: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Neighbours, and similar strings: each with the one before it and the first of its key."""
+def _agreement(a: Mention, b: Mention) -> float:
+    """Log-potential of equal labels on two mentions with the same key."""
+    long, short = sorted((a.value, b.value), key=len, reverse=True)
+    return SAME if long.endswith(short) and len(long) - len(short) <= CODE_DIGITS else ALIKE
+
+
+def _skips(nodes: list[Mention]) -> dict[tuple[int, int], float]:
+    """Similar strings: each with the one before it, and with the first and the first known one of its key."""
     last: dict[str, int] = {}
     first: dict[str, int] = {}
-    skips = set()
+    known: dict[str, int] = {}
     for i, node in enumerate(nodes):
-        if node.key in last:
-            skips |= {(last[node.key], i), (first[node.key], i)}
-        last[node.key] = i
         first.setdefault(node.key, i)
-    return [(i, i + 1) for i in range(len(nodes) - 1)], sorted(skips)
+        if node.label != NONE:
+            known.setdefault(node.key, i)
+    skips = {}
+    for i, node in enumerate(nodes):
+        for other in (last.get(node.key, i), first[node.key], known.get(node.key, i)):
+            if other != i:
+                skips[min(i, other), max(i, other)] = _agreement(node, nodes[other])
+        last[node.key] = i
+    return skips
 
 
-def label_mentions(nodes: list[Mention], shapes: dict[str, np.ndarray], chain: np.ndarray) -> np.ndarray:
+def _own(node: Mention, words: np.ndarray) -> np.ndarray:
+    """Log-potentials of a mention's labels by itself."""
+    if node.label != NONE:
+        return np.where(np.arange(NONE + 1) == node.label, 0.0, -50.0)
+    possible = (node.size == 0, False, 13 <= node.size <= 19, TAIL <= node.size <= 15)
+    return np.append(np.where(possible, SILENCE + words[node.word], -50.0), 0.0)
+
+
+def label_mentions(nodes: list[Mention], words: np.ndarray, chain: np.ndarray) -> np.ndarray:
     """Probabilities of each node's labels, by loopy message passing.
 
-    ``shapes`` holds the log-potentials of labels by shape, ``chain`` those of
-    neighbours' labels. The patterns' finds keep their label.
+    ``words`` holds what each hashed word before a mention says for each kind, its last
+    row being for no word; ``chain`` holds the log-potentials of neighbours' labels.
+    The patterns' finds keep their label.
     """
-    own = np.stack([np.where(np.arange(NONE + 1) == n.label, 0.0, -50.0) if n.label != NONE
-                    else shapes.get(n.shape, np.where(np.arange(NONE + 1) == NONE, 0.0, SILENCE)) for n in nodes])
-    near, skips = _edges(nodes)
-    links = np.array(near + skips, dtype=np.int64).reshape(-1, 2)
-    table = np.stack([chain] * len(near) + [AGREEMENT * np.eye(NONE + 1)] * len(skips)) if len(links) else np.zeros((0, NONE + 1, NONE + 1))
-    source = np.concatenate([links[:, 0], links[:, 1]])
-    target = np.concatenate([links[:, 1], links[:, 0]])
-    table = np.concatenate([table, table.transpose(0, 2, 1)])
+    own = np.stack([_own(n, words) for n in nodes])
+    skips = _skips(nodes)
+    links = np.array([(i, i + 1) for i in range(len(nodes) - 1)] + list(skips), dtype=np.int64).reshape(-1, 2)
+    source, target = np.concatenate([links[:, 0], links[:, 1]]), np.concatenate([links[:, 1], links[:, 0]])
+    tables = np.stack([chain, chain.T, SAME * np.eye(NONE + 1), ALIKE * np.eye(NONE + 1)])
+    similar = [2 if weight == SAME else 3 for weight in skips.values()]
+    table = np.array([0] * (len(nodes) - 1) + similar + [1] * (len(nodes) - 1) + similar, dtype=np.int64)
     back = np.roll(np.arange(len(source)), len(links))
     sent = np.zeros((len(source), NONE + 1))
     belief = own
     for _ in range(ROUNDS):
-        fresh = np.logaddexp.reduce((belief[source] - sent[back])[:, :, None] + table, axis=1)
+        fresh = np.empty_like(sent)
+        for part in (slice(k, k + MESSAGES) for k in range(0, len(source), MESSAGES)):
+            heard = belief[source[part]] - sent[back[part]]
+            fresh[part] = np.logaddexp.reduce(heard[:, :, None] + tables[table[part]], axis=1)
         fresh -= fresh.max(axis=1, keepdims=True)
         moved = np.abs(fresh - sent).max(initial=0)
         sent = (sent + fresh) / 2  # damped, so that loops settle
@@ -157,38 +202,42 @@ def label_mentions(nodes: list[Mention], shapes: dict[str, np.ndarray], chain: n
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[tuple[str, int, int], int] = defaultdict(int)
+    """Count labels by the word before them, and pairs of neighbours' labels (word -2)."""
+    counts: dict[tuple[int, int, int], int] = defaultdict(int)
     for batch in batches:
         for text in batch.column(0).to_pylist():
             nodes = mentions(text or "", base_spans(text or ""))
             for node in nodes:
-                counts[node.shape, node.label, -1] += 1
+                counts[node.word, node.label, -1] += 1
             for a, b in zip(nodes, nodes[1:]):
-                counts["", a.label, b.label] += 1
+                counts[-2, a.label, b.label] += 1
     if counts:
-        yield pa.RecordBatch.from_pydict({
-            "shape": [k[0] for k in counts], "label": pa.array([k[1] for k in counts], pa.int32()),
-            "next": pa.array([k[2] for k in counts], pa.int32()), "n": pa.array(list(counts.values()), pa.int64())})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip([*zip(*counts), counts.values()], (pa.int32(), pa.int32(), pa.int32(), pa.int64()))],
+            names=["word", "label", "next", "n"])
 
 
-def _potentials(counted: list[tuple[str, int, int, int]]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    chain, shapes = np.ones((NONE + 1, NONE + 1)), defaultdict(lambda: np.full(NONE + 1, 0.5))
-    for shape, label, following, n in counted:
+def _potentials(counted: list[tuple[int, int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """What words before a mention say for each kind, and the potentials of neighbours' labels."""
+    chain, seen = np.ones((NONE + 1, NONE + 1)), np.zeros((WORD_HASHES + 1, NONE + 1))
+    for word, label, following, n in counted:
         if following >= 0:
             chain[label, following] += n
         else:
-            shapes[shape][label] += n
+            seen[word, label] += n
+    # Ten more mentions after each word, labelled like all mentions, keep rare words from deciding.
+    usual = (seen.sum(axis=0) + 1) / (seen.sum() + NONE + 1)
+    share = np.log((seen + 10 * usual) / usual)
+    words = np.clip(share[:, :NONE] - share[:, NONE:], -WORD_LIMIT, WORD_LIMIT)
     expected = chain.sum(1, keepdims=True) * chain.sum(0, keepdims=True) / chain.sum()
-    logs = {s: np.log(c / c.max()) for s, c in shapes.items()}
-    return ({s: np.maximum(p, SILENCE) for s, p in logs.items()},
-            np.clip(np.log(chain / expected), -0.5, 0.5))
+    return words, np.clip(np.log(chain / expected), -CHAIN_LIMIT, CHAIN_LIMIT)
 
 
 def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{start}:{end}" for k, start, end in sorted(spans))
 
 
-def _find(batches: Iterator[pa.RecordBatch], shapes: dict[str, np.ndarray], chain: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _find(batches: Iterator[pa.RecordBatch], words: np.ndarray, chain: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch.column(1).to_pylist():
@@ -197,8 +246,9 @@ def _find(batches: Iterator[pa.RecordBatch], shapes: dict[str, np.ndarray], chai
             spans = list(base)
             nodes = mentions(text, base) if base else []
             known = {n.key for n in nodes if n.label != NONE}
+            # Without a similar string that the patterns know, silence outweighs all other potentials.
             if any(n.label == NONE and n.key in known for n in nodes):
-                chances = label_mentions(nodes, shapes, chain)
+                chances = label_mentions(nodes, words, chain)
                 spans += [Span(int(p.argmax()), n.start, n.end) for n, p in zip(nodes, chances)
                           if n.label == NONE and p.argmax() != NONE]
             count = np.bincount([s.kind for s in base], minlength=NONE).tolist()
@@ -218,10 +268,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = rows.select("text").mapInArrow(_count, "shape string, label int, next int, n long")
-    shapes, chain = _potentials([tuple(r) for r in counts.groupBy("shape", "label", "next").agg(F.sum("n")).collect()])
+    counts = rows.select("text").mapInArrow(_count, "word int, label int, next int, n long")
+    words, chain = _potentials([tuple(r) for r in counts.groupBy("word", "label", "next").agg(F.sum("n")).collect()])
     kinds = ", ".join(f"n_{k} long" for k in KINDS)
-    return rows.mapInArrow(lambda b: _find(b, shapes, chain), f"doc_id long, {kinds}, base string, spans string"
+    return rows.mapInArrow(lambda b: _find(b, words, chain), f"doc_id long, {kinds}, base string, spans string"
                            ).withColumnRenamed("doc_id", id_col)
 
 

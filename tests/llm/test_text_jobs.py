@@ -143,6 +143,41 @@ def test_a_number_without_its_country_code_follows_its_other_mention(spark):
     assert found[5].base == "email:8:28,ip:30:38,card:52:71"
 
 
+def test_the_word_before_a_number_decides_where_its_digits_do_not(spark):
+    # Invented numbers.
+    known = [(i, f"Please call +1 415 {2000000 + i} today, about invoice {7000000 + 13 * i} of spring.") for i in range(200)]
+    rows = spark.createDataFrame(known + [
+        (900, "Please call +1 415 5550142 today. Or call 5550142 later."),
+        (901, "Please call +1 415 5550142 today. See invoice 5550142 too."),
+        (902, "Paid by 4111 1111 1111 1111 for invoice 31111111 in full."),
+        (903, "Please call +49 30 5550142 today. The number 030 5550142 is shared."),
+        (904, "Please call 5550142 later. Please call 5550142 today."),
+    ], "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(rows).collect()}
+    assert found[900].spans == "phone:12:26,phone:42:49" and found[903].spans == "phone:12:26,phone:45:56"
+    for doc_id in (901, 902, 904, *range(200)):
+        assert found[doc_id].spans == found[doc_id].base, doc_id
+
+
+def test_patterns_equal_a_plain_reading():
+    rng = np.random.default_rng(4)
+    pieces = list("0123456789+-. ()@a%\n") + ["4111 1111 1111 1111", "+49 170 ", "10.0.0.", "x@y.z", "é"]
+    plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def holds(kind: int, found: str) -> bool:
+        digits = [int(d) for d in found if d in "0123456789"]
+        if kind == 2:
+            total = sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits)))
+            return 13 <= len(digits) <= 19 and total % 10 == 0
+        return [True, all(int(p) <= 255 for p in found.split(".")) if kind == 1 else True, True, 9 <= len(digits) <= 15][kind]
+
+    for _ in range(20_000):
+        text = "".join(rng.choice(pieces, rng.integers(1, 40)))
+        expected = [(k, *m.span()) for k, p in enumerate(plain) for m in re.finditer(p, text) if holds(k, m[0])]
+        assert sorted(map(tuple, personal_data.base_spans(text))) == expected, text
+
+
 def test_the_fields_potentials_are_counted_on_all_documents(spark, monkeypatch):
     # Invented addresses.
     counted, fit = [], personal_data._potentials
