@@ -55,16 +55,17 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str = "page_id", url_c
     a fitting rule get ``otherwise`` and a null rule. Repeated rows stay repeated;
     other columns are ignored. Rules with a null host or path never fit.
     """
-    # Distinct lengths of rule paths: at most as many as a URL has characters.
-    lengths = [r[0] for r in rules.select(F.length("path")).where("path is not null").distinct().collect()]
+    # Only host suffixes with as many labels, and path prefixes as long, as some rule has can fit.
+    # There are at most as many such numbers as a rule has characters.
+    sizes = rules.where("host is not null and path is not null").agg(
+        F.sort_array(F.collect_set(F.size(F.split("host", r"\.")))), F.sort_array(F.collect_set(F.length("path")))).first()
+    labels, lengths = (F.array(*map(F.lit, found)).cast("array<int>") for found in sizes)
     host, path = host_and_path(F.col(url_col))
     parts = urls.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
 
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    fitting = F.filter(F.array(*[F.lit(n) for n in sorted(lengths)]).cast("array<int>"),
-                       lambda n: n <= F.length("path"))
+    n_labels = F.size(F.split("host", r"\."))
+    suffixes = F.transform(F.filter(labels, lambda n: n <= n_labels), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    fitting = F.filter(lengths, lambda n: n <= F.length("path"))
     prefixes = F.transform(fitting, lambda n: F.substring(F.col("path"), F.lit(1), n))
     expressions = F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, F.lit("\n"), p))))
     wide = (parts.select("*", F.posexplode_outer(expressions).alias("at", "expression"))
