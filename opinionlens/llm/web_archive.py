@@ -25,6 +25,8 @@ REVISIT_BYTES = 1000
 FILE_BYTES = 256 << 20
 #: Records nearer than this are fetched together, up to the size of one read.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: About what one task reads at most; small archives are spread over all cores.
+TASK_BYTES = 128 << 20
 INDEX_SCHEMA = "path string, offset long, length long, url string, digest string, id long"
 RECORD_SCHEMA = ("id long, url string, payload binary, payload_bytes long, payload_digest string, "
                  "record_type string, refers_to long")
@@ -143,7 +145,11 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     Size and digest of a response come from its stored payload, those of a revisit
     from its headers. With ``payloads`` off, payloads are checked but not returned.
     """
-    wanted = index.select("path", "offset", "length").repartitionByRange("path", "offset")
+    wanted = index.select("path", "offset", "length")
+    # The index is small next to the archives, so its own size says nothing about the work.
+    size = wanted.agg(F.sum("length")).first()[0] or 0
+    parts = max(size // TASK_BYTES + 1, index.sparkSession.sparkContext.defaultParallelism)
+    wanted = wanted.repartitionByRange(parts, "path", "offset")
     return wanted.sortWithinPartitions("path", "offset").mapInArrow(lambda b: _read(b, payloads), RECORD_SCHEMA)
 
 

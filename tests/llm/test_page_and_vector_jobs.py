@@ -23,6 +23,13 @@ def test_archives_return_every_page(spark):
     assert [r.id for r in web_archive.read_records(index.where("url = 'http://a/4'")).collect()] == [4]
 
 
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(2000).selectExpr("id page_id", "'http://a' url", "repeat(sha2(string(id), 256), 20) html", "id digest", "'x' path")
+    records = web_archive.read_records(web_archive.write_archives(pages, shared_files.new_folder(spark, "archive_test")), payloads=False)
+    assert records.count() == 2000 and records.selectExpr("spark_partition_id() part").distinct().count() > 1
+    assert web_archive.read_records(web_archive.write_archives(pages.limit(0), shared_files.new_folder(spark, "archive_test"))).count() == 0
+
+
 def test_url_verdicts_match_reference_sql(spark, data_dir):
     con = duck(data_dir)
     con.execute(f"CREATE VIEW pages AS SELECT * FROM read_parquet('{data_dir}/pages.parquet')")
@@ -38,6 +45,15 @@ def test_odd_urls_and_repeated_rows(spark):
         (3, "x.example.org", "/en/12", "example.org/en/1", "block")] + [(4, "org", "", "-", "allow")]
 
 
+def test_hosts_of_very_many_labels(spark):
+    host = "a." * 30_000 + "example.org"
+    urls = spark.createDataFrame([(1, f"http://{host}/es/", "x"), (2, f"http://{host}./es/", "x"), (None, "http://.org/", "x")],
+                                 "page_id long, url string, rule string")
+    found = {(r.page_id, r.rule, r.verdict) for r in url_rules.judge_urls(urls, url_rules.rule_table(spark)).collect()}
+    assert found == {(1, "example.org/es/", "block"), (2, None, "allow"), (None, "org/", "allow")}
+    assert {r.verdict for r in url_rules.judge_urls(urls, url_rules.rule_table(spark).limit(0)).collect()} == {"allow"}
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_links, "CELL_VECTORS", 64)
     rng = np.random.default_rng(5)
