@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinionlens.llm import textscan
+from opinionlens.llm.tables import saved
 
 WINDOW = 8
 #: Templates' windows grow until they hold so many words that are no placeholders.
@@ -121,6 +122,26 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"bits": [np.packbits(table, bitorder="little").tobytes()]})
 
 
+def rare_places(items: DataFrame, found: DataFrame) -> DataFrame:
+    """Windows of each item of which every document that leaks it holds at least one.
+
+    A document with ``COVERAGE`` of an item's places misses too few to miss all but
+    the most frequent ones, and ``LONG_RUN`` places in a row include the rarest of
+    them. Wording that many texts share is thus left out wherever an item has other words.
+    """
+    counts = found.groupBy("window").agg(F.count("*").alias("n"))
+    item = ("id", "n_windows")
+    places = items.join(counts, "window", "left").groupBy(*item, "at").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.collect_set("window").alias("windows"))
+    run = Window.partitionBy(*item).orderBy("at").rangeBetween(0, LONG_RUN - 1)
+    ranked = places.select(
+        *item, "at", "windows", F.row_number().over(Window.partitionBy(*item).orderBy("n", "at")).alias("rank"),
+        F.when(F.count("*").over(run) == LONG_RUN, F.min(F.struct("n", "at")).over(run)["at"]).alias("rarest"))
+    of_coverage = ranked.where(F.col("rank") <= (1 - COVERAGE) * F.col("n_windows") + 1.001)
+    of_runs = ranked.join(ranked.select(*item, F.col("rarest").alias("at")).distinct(), [*item, "at"], "left_semi")
+    return of_coverage.unionByName(of_runs).select(F.col("id").alias("item"), F.explode("windows").alias("window")).distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id") -> DataFrame:
     """Documents that hold ``COVERAGE`` of a benchmark item's windows, or ``LONG_RUN`` in a row.
@@ -133,16 +154,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     def texts(df: DataFrame, key: str) -> DataFrame:
         return df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    items = texts(benchmark, item_col).mapInArrow(lambda b: _windows(b, None, []), WINDOW_SCHEMA)
+    items = saved(texts(benchmark, item_col).mapInArrow(lambda b: _windows(b, None, []), WINDOW_SCHEMA), "benchmark_windows")
     parts = items.select("window").mapInArrow(_bits, "bits binary").toLocalIterator()
     wanted = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for (part,) in parts:
         wanted |= np.frombuffer(part, np.uint8)
     short = [n for (n,) in items.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
-    found = texts(docs, id_col).mapInArrow(lambda b: _windows(b, wanted, short), WINDOW_SCHEMA)
+    found = saved(texts(docs, id_col).mapInArrow(lambda b: _windows(b, wanted, short), WINDOW_SCHEMA), "document_windows")
 
-    met = (found.select("id", F.col("at").alias("doc_at"), "window", F.col("slots").alias("doc_slots"))
-           .join(items.select(F.col("id").alias("item"), "at", "window", "slots", "n_windows"), "window"))
+    # Only documents that hold one of an item's rare windows are compared with all of it.
+    likely = found.select("id", "window").join(rare_places(items, found), "window").select("id", "item").distinct()
+    asked = likely.join(items.select(F.col("id").alias("item"), "at", "window", "slots", "n_windows"), "item")
+    met = asked.join(found.select("id", F.col("at").alias("doc_at"), "window", F.col("slots").alias("doc_slots")), ["id", "window"])
     # Along one alignment of document and item, values must map one to one.
     aligned = met.groupBy("id", "item", "n_windows", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
         F.collect_set("at").alias("all_at"), F.collect_set(F.when(F.col("slots").isNull(), F.col("at"))).alias("plain_at"),

@@ -265,6 +265,34 @@ def test_long_copied_passages_are_leaks_of_long_items(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)] and found[0].coverage < decontamination.COVERAGE
 
 
+def test_leaks_among_shared_wording_equal_brute_force(spark):
+    size, run = decontamination.WINDOW, decontamination.LONG_RUN
+    rng = np.random.default_rng(6)
+    stock, passages = prose(20, 24), [prose(100 + i, 70) for i in range(12)]
+
+    def text(seed: int) -> str:
+        parts = [stock] + [" ".join(passages[k].split()[: rng.integers(8, 70)]) for k in rng.integers(0, 12, 2)] + [prose(1000 + seed, 30)]
+        return " ".join(parts[k] for k in rng.permutation(4))
+
+    items, texts = {i: text(i) for i in range(40)}, {i: text(100 + i) for i in range(60)}
+    cut = lambda t, n: [" ".join(t.split()[k : k + n]) for k in range(len(t.split()) - n + 1)]
+    held = {d: (set(cut(t, size)), set(cut(t, run + size - 1))) for d, t in texts.items()}
+    expected = {(d, i) for i, t in items.items() for d, (short, long) in held.items()
+                if sum(w in short for w in cut(t, size)) >= decontamination.COVERAGE * len(cut(t, size)) or long & set(cut(t, run + size - 1))}
+    table = lambda rows, key: spark.createDataFrame(list(rows.items()), f"{key} long, text string")
+    found = decontamination.find_leaks(table(texts, "doc_id"), table(items, "item_id"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 0 < len(expected) < 2000
+
+
+def test_wording_shared_by_all_texts_brings_none_together(spark):
+    windows = lambda first: spark.createDataFrame(
+        [(i, at, at if at < 10 else 1000 * (first + i) + at, 33) for i in range(first, first + 50) for at in range(33)],
+        "id long, at int, window long, n_windows int")
+    items, docs = windows(0), windows(100)
+    assert docs.join(items, "window").count() == 50 * 50 * 10
+    assert docs.join(decontamination.rare_places(items, docs), "window").isEmpty()
+
+
 def test_sources_of_all_scripts_are_measured_alike(spark):
     rows = [(i, "the fox runs over the hill and sleeps" if i < 500 else "狐狸跑過山丘睡著了", "en" if i < 500 else "zh") for i in range(1000)]
     mixed = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("source").count()
