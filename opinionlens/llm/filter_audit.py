@@ -25,11 +25,14 @@ from opinionlens.llm.tables import saved, with_group_value
 
 #: Bytes of text whose words are counted together as one shard.
 SHARD_BYTES = 16 << 20
+#: Words of a shard that are sorted at once.
+SORTED_WORDS = 1 << 18
 FILTERS = "ABCDE"
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 3
 MARKUP = "#$%&*|"
+CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 
 #: ``row_starts``, ``counts`` and ``own`` are packed 32-bit integers.
 SHARD_SCHEMA = """shard long, doc_ids array<long>, parts array<string>, digests array<string>, points array<long>,
@@ -68,23 +71,30 @@ SELECT part, o AS filter_order, step, kept, removed, redundant, unique_fails, go
 """
 
 
-def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many of each text's bytes are flagged. Few of them are."""
-    return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
+def _per_row(data: bytes, offsets: np.ndarray, wanted: bytes) -> np.ndarray:
+    """How many of each text's bytes are among the ``wanted`` ones."""
+    flags = np.frombuffer(data.translate(bytes(b in wanted for b in range(256))), bool)
+    return np.array([np.count_nonzero(flags[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], np.int64)
 
 
 def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Row starts, columns and counts of the texts' words, and the word of each column."""
     split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    word = coded.indices.to_numpy(zero_copy_only=False)
-    row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.asarray(split.offsets)))
-    blank = pc.index(coded.dictionary, "").as_py()  # white space at a text's ends
-    if blank >= 0:
-        row, word = row[word != blank], word[word != blank]
+    coded, bounds = split.flatten().dictionary_encode(), np.array(split.offsets, np.int64)
+    del split
+    words, bounds = coded.indices.to_numpy(zero_copy_only=False), bounds - bounds[0]
     width = max(1, len(coded.dictionary))
-    cells, counts = np.unique(row * np.int64(width) + word, return_counts=True)
-    return np.searchsorted(cells, np.arange(len(texts) + 1) * width), cells % width, counts, coded.dictionary
+    blank = pc.index(coded.dictionary, "").as_py()  # white space at a text's ends
+    starts, columns, counts, total = [], [], [], 0
+    for first, end in textscan.row_slices(bounds, SORTED_WORDS):
+        word = words[bounds[first] : bounds[end]]
+        cells = np.repeat(np.arange(end - first) * width, np.diff(bounds[first : end + 1])) + word
+        cells, n = np.unique(cells[word != blank], return_counts=True)
+        starts.append(np.searchsorted(cells, np.arange(end - first) * width) + total)
+        columns.append((cells % width).astype("<i4"))
+        counts.append(n.astype("<i4"))
+        total += len(cells)
+    return np.append(np.concatenate(starts), total), np.concatenate(columns), np.concatenate(counts), coded.dictionary
 
 
 def _one_row(value: bytes | np.ndarray | pa.Array) -> pa.Array:
@@ -94,27 +104,30 @@ def _one_row(value: bytes | np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(value)], value if isinstance(value, pa.Array) else pa.array(value))
 
 
+def _shard(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Some documents as one row: what is known of each, its entries, and the shard's words."""
+    texts = rows.column("text").cast(pa.large_string())
+    data, offsets = textscan.flat_bytes(texts)
+    data = data.tobytes()
+    capitals, marked = (_per_row(data, offsets, wanted) for wanted in (CAPITALS, MARKUP.encode()))
+    del data
+    starts, columns, counts, words = _count_words(texts)
+    values = {
+        "doc_ids": rows.column("doc_id"), "parts": rows.column("part"), "digests": rows.column("digest"),
+        "points": pc.utf8_length(texts).cast(pa.int64()), "capitals": capitals, "marked": marked > 0,
+        "row_starts": starts.astype("<i4").tobytes(), "counts": counts.tobytes(), "own": columns.tobytes()}
+    return pa.RecordBatch.from_pydict({
+        "shard": pa.array([number], pa.int64()), **{k: _one_row(v) for k, v in values.items()},
+        "words": pa.array([" ".join(words.to_pylist())])})
+
+
 def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        data, offsets = textscan.flat_bytes(batch.column("text"))
-        texts = batch.column("text").cast(pa.large_string())
-        for first, end in textscan.row_slices(offsets, SHARD_BYTES):
-            part, local = data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
-            starts, columns, counts, words = _count_words(texts[first:end])
-            rows = batch.slice(first, end - first)
-            values = {
-                "doc_ids": rows.column("doc_id"), "parts": rows.column("part"), "digests": rows.column("digest"),
-                "points": np.diff(local) - _per_row((part & 0xC0) == 0x80, local),
-                "capitals": _per_row((part >= ord("A")) & (part <= ord("Z")), local),
-                "marked": _per_row(np.isin(part, list(MARKUP.encode())), local) > 0,
-                "row_starts": starts.astype("<i4").tobytes(), "counts": counts.astype("<i4").tobytes(),
-                "own": columns.astype("<i4").tobytes()}
-            yield pa.RecordBatch.from_pydict({
-                "shard": pa.array([shard], pa.int64()), **{k: _one_row(v) for k, v in values.items()},
-                "words": pa.array([" ".join(words.to_pylist())])})
-            shard += 1
-        del batch, data, texts
+        for first, end in textscan.row_slices(textscan.flat_bytes(batch.column("text"))[1], SHARD_BYTES):
+            yield _shard(number, batch.slice(first, end - first))
+            number += 1
+        del batch
         pa.default_memory_pool().release_unused()  # workers live on after their task
 
 

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 PIECE_BYTES = 2 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+#: Tables of powers grow by this many entries.
+POWER_STEP = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,18 +39,20 @@ def byte_values(fold_case: bool) -> np.ndarray:
     return mix(codes + np.uint64(0x51ED270B35AE1F2D))
 
 
-@cache
-def _powers(base: int, doublings: int) -> np.ndarray:
-    out = np.ones(1, dtype=np.uint64)
-    step = base
-    for _ in range(doublings):
-        out = np.concatenate([out, out * np.uint64(step)])
-        step = step * step % (1 << 64)
-    return out
+_known_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    return _powers(int(base), max(10, int(n).bit_length()))[:n]
+    """The first ``n`` powers of ``base``. One table a base is kept, as long as was ever needed."""
+    known = _known_powers.get(int(base))
+    if known is None or len(known) < n:
+        known = np.ones((n // POWER_STEP + 1) * POWER_STEP, dtype=np.uint64)
+        done, step = 1, int(base)
+        while done < len(known):
+            known[done : 2 * done] = known[: min(done, len(known) - done)] * np.uint64(step)
+            done, step = 2 * done, step * step % (1 << 64)
+        _known_powers[int(base)] = known
+    return known[:n]
 
 
 class SpanHasher:
