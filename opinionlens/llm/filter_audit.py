@@ -27,6 +27,8 @@ from opinionlens.llm.tables import saved, with_group_value
 SHARD_BYTES = 16 << 20
 #: Words of a shard that are sorted at once.
 SORTED_WORDS = 1 << 18
+#: Words of the dictionary that a task packs by shard at once.
+PACKED_WORDS = 1 << 20
 FILTERS = "ABCDE"
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
@@ -155,10 +157,33 @@ def number_words(shards: DataFrame) -> DataFrame:
     return saved(ordered.mapInArrow(_number_words, WORD_SCHEMA), "term_dictionary")
 
 
+def _pack_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places and columns of a task's words, packed by shard so that they travel as few rows."""
+    def packed(rows: pa.Table) -> pa.RecordBatch:
+        shard, at, column = (rows.column(c).to_numpy() for c in ("shard", "at", "column"))
+        order = np.argsort(shard, kind="stable")
+        shard = shard[order]
+        first = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+        values = [[part.tobytes() for part in np.split(v[order].astype(kind), first[1:])] for v, kind in ((at, "<i4"), (column, "<i8"))]
+        return pa.RecordBatch.from_arrays([pa.array(shard[first]), *(pa.array(v, pa.binary()) for v in values)],
+                                          names=["shard", "at", "column"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.num_rows
+        if size >= PACKED_WORDS:
+            yield packed(pa.Table.from_batches(waiting))
+            waiting, size = [], 0
+    if size:
+        yield packed(pa.Table.from_batches(waiting))
+
+
 def _renumber(shard: pa.Table, known: pa.Table) -> pa.Table:
     """The dictionary's numbers in place of a shard's own ones."""
-    numbers = np.zeros(len(known), "<i8")
-    numbers[known.column("at").to_numpy()] = known.column("column").to_numpy()
+    at, column = (np.frombuffer(b"".join(known.column(c).to_pylist()), kind) for c, kind in (("at", "<i4"), ("column", "<i8")))
+    numbers = np.zeros(len(at), "<i8")
+    numbers[at] = column
     own = np.frombuffer(shard.column("own")[0].as_buffer(), "<i4")
     return pa.table({"shard": shard.column("shard"), "columns": pa.array([numbers[own].tobytes()], pa.binary())})
 
@@ -182,7 +207,8 @@ def term_matrix(docs: DataFrame) -> TermMatrix:
     """
     shards = saved(docs.mapInArrow(_build_shards, SHARD_SCHEMA), "term_shards")
     dictionary = number_words(shards)
-    together = shards.select("shard", "own").groupBy("shard").cogroup(dictionary.select("shard", "at", "column").groupBy("shard"))
+    numbers = dictionary.select("shard", "at", "column").mapInArrow(_pack_numbers, "shard long, at binary, column binary")
+    together = shards.select("shard", "own").groupBy("shard").cogroup(numbers.groupBy("shard"))
     columns = saved(together.applyInArrow(_renumber, "shard long, columns binary"), "term_columns")
     return TermMatrix(shards.drop("own", "words"), columns, dictionary)
 
