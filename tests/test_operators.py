@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from opinionlens.operators import report, tweets
 from opinionlens.operators.matching import match_counts
-from opinionlens.operators.scoring import Words, attach_scores, score_texts
+from opinionlens.operators.scoring import Words, attach_scores, score_texts, token_valences
 from opinionlens.plans import stores
 from opinionlens.sources.tables import TWEET_ARCHIVE
 
@@ -140,6 +140,21 @@ def test_scoring_plan_is_native_and_broadcasts_the_word_table(spark):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_token_rows_are_neither_sorted_nor_collected(spark):
+    df = spark.createDataFrame([("good food but Bad service",)], "text string")
+    for scored in (score_texts(df, _words(spark)), token_valences(df, _words(spark))):
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        after_explode = plan[:plan.index("Generate posexplode")]
+        assert "Window" not in after_explode and "collect_list" not in after_explode
+
+
+def test_latest_shuffles_each_value_once(spark):
+    df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (1, 7, "c"), (2, None, "d")], "id int, n int, text string")
+    newest = tweets.latest(df, ["id"], ["n"])
+    assert sorted(tuple(r) for r in newest.collect()) == [(1, 7, "c"), (2, None, "d")]
+    assert "max_by" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_k_is_limited_per_group_before_the_shuffle(spark):
     df = _scores(spark, [0.1, 0.2, 0.3])
     tie = [F.col("tweet_id")]
