@@ -2,6 +2,7 @@
 small streams with hand-worked counts."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,14 @@ def test_hours_close_between_arrivals_only(spark, words, settings, scratch, adap
     assert found == {0: (1, 1, 0), **{h: (1, 0, 0) for h in range(1, 11)}, 11: (2, 0, 1)}
     late = trends.read_late_records(spark, f"{root}/out").collect()
     assert [(r.hour_start - day, r.positive) for r in late] == [(timedelta(hours=3), 1)]
+
+
+def test_trend_state_has_no_more_partitions_than_tasks_that_run_at_once(spark, words, settings, scratch):
+    settings(shuffle__partitions="40")
+    root = f"{scratch}/trend-state"
+    row = (1, "k", datetime(2026, 1, 1), None, "good", None, 0, 0, "en", False)
+    spark.createDataFrame([row], TWEET_ARCHIVE).write.parquet(f"{root}/in")
+    trends.start_hourly_trend(spark, f"{root}/in", f"{root}/out", f"{root}/checkpoint", words).awaitTermination()
+    saved = [p for p in Path(f"{root}/checkpoint/hours/state/0").iterdir() if p.name.isdigit()]
+    assert 0 < len(saved) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
