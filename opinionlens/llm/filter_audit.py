@@ -29,6 +29,8 @@ SHARD_BYTES = 16 << 20
 SORTED_WORDS = 1 << 18
 #: Words of the dictionary that a task packs by shard at once.
 PACKED_WORDS = 1 << 20
+#: Codec of the matrix's tables. Their packed numbers hold many small values, which only a codec with entropy coding shortens.
+PACKED = "zstd"
 FILTERS = "ABCDE"
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
@@ -154,7 +156,7 @@ def number_words(shards: DataFrame) -> DataFrame:
     a ``column`` that is the same in every shard and no other word's; its first row has the word."""
     rows = shards.select("shard", F.posexplode(F.split("words", " ")).alias("at", "word"))
     ordered = rows.repartition("word").sortWithinPartitions("word")
-    return saved(ordered.mapInArrow(_number_words, WORD_SCHEMA), "term_dictionary")
+    return saved(ordered.mapInArrow(_number_words, WORD_SCHEMA), "term_dictionary", PACKED)
 
 
 def _pack_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,11 +207,11 @@ def term_matrix(docs: DataFrame) -> TermMatrix:
 
     A shard is some texts of one task, so its words fit in memory.
     """
-    shards = saved(docs.mapInArrow(_build_shards, SHARD_SCHEMA), "term_shards")
+    shards = saved(docs.mapInArrow(_build_shards, SHARD_SCHEMA), "term_shards", PACKED)
     dictionary = number_words(shards)
     numbers = dictionary.select("shard", "at", "column").mapInArrow(_pack_numbers, "shard long, at binary, column binary")
     together = shards.select("shard", "own").groupBy("shard").cogroup(numbers.groupBy("shard"))
-    columns = saved(together.applyInArrow(_renumber, "shard long, columns binary"), "term_columns")
+    columns = saved(together.applyInArrow(_renumber, "shard long, columns binary"), "term_columns", PACKED)
     return TermMatrix(shards.drop("own", "words"), columns, dictionary)
 
 

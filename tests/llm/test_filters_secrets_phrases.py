@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from math import log2
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -55,6 +57,19 @@ def test_matrix_columns_are_shared_by_all_shards(spark):
     assert all(sorted(c.values()) == sorted([1, 1] + [i % 3] * (i % 3 > 0)) for i, c in cells.items())
 
 
+def test_matrix_tables_take_less_room_than_plain_parquet(spark, data_dir, scratch):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
+        "doc_id", F.lit("").alias("part"), F.coalesce("text", F.lit("")).alias("text"), F.lit("").alias("digest"))
+
+    def size(table):
+        return sum(Path(urlparse(f).path).stat().st_size for f in table.inputFiles())
+
+    matrix = filter_audit.term_matrix(docs)
+    for name, table in (("columns", matrix.columns), ("dictionary", matrix.dictionary)):
+        table.write.parquet(f"{scratch}/matrix/{name}", compression="snappy")
+        assert size(table) < 0.8 * size(spark.read.parquet(f"{scratch}/matrix/{name}")), name
+
+
 # ------------------------------------------------------------------ secrets
 
 def plain_base(text):
