@@ -169,3 +169,32 @@ def test_phrases_cross_the_pieces_of_long_texts(spark):
     found = [tuple(r) for r in phrases.mine_phrases(documents(spark, rows)).collect()]
     assert found == [("en", 1, "alpha beta gamma delta", 120_000, 120_000, 120_000, 480_000, 1_000_000)]
     assert phrases.mine_phrases(documents(spark, [])).count() == 0
+
+
+def test_each_frequent_phrase_is_spelled_once_whatever_the_number_of_tasks(spark):
+    rows = spark.createDataFrame([("en", "one two three four. five six")] * 320, "part string, text string").repartition(16).localCheckpoint()
+    written = []
+
+    def kept(df, name, **options):
+        written.append((name, df.localCheckpoint()))
+        return written[-1][1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(phrases, "saved", kept)
+        counts = phrases.count_phrases(rows, 30)
+        assert counts.where("phrase is not null and n = 320").count() == 13
+    spelled = [df for name, df in written if name == "phrase_words"]
+    assert [df.where("phrase is not null").count() for df in spelled] == [13]
+    tasks = spelled[0].where("phrase is not null").select(F.spark_partition_id()).distinct().count()
+    assert tasks > 3  # not all in the first one
+
+
+def test_phrases_are_found_where_texts_were_dealt_anew(spark):
+    rows = spark.createDataFrame([("en", f"word{i} next{i}") for i in range(8) for _ in range(30)], "part string, text string")
+    keys = phrases.count_phrases(rows.repartition(8, "text"), 30)
+    assert keys.where("phrase is not null").count() == 24
+    with pytest.MonkeyPatch.context() as patch:
+        real = phrases.spell_phrases
+        patch.setattr(phrases, "spell_phrases", lambda docs, frequent, most: real(docs, frequent.withColumn("place", F.lit(99).cast("long")), most))
+        again = phrases.count_phrases(rows, 30)
+        assert sorted(map(str, again.collect())) == sorted(map(str, keys.collect()))
